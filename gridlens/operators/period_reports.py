@@ -13,10 +13,36 @@ from pyspark.sql import DataFrame, Window, functions as F
 from gridlens.functions.numeric import count_when, r2, ratio
 from gridlens.settings import DEFAULT, Settings
 
-GEN, LOAD, RES, PRICE = (F.col("total_generation_mwh"), F.col("total_grid_load_mwh"),
-                         F.col("avg_residual_load_mwh"), F.col("avg_price_eur_mwh"))
-GAP, SURPLUS = F.col("balance_gap_mwh"), F.col("is_surplus")
-GREEN = RES < 0
+def _gen():
+    return F.col("total_generation_mwh")
+
+
+def _load():
+    return F.col("total_grid_load_mwh")
+
+
+def _res():
+    return F.col("avg_residual_load_mwh")
+
+
+def _price():
+    return F.col("avg_price_eur_mwh")
+
+
+def _gap():
+    return F.col("balance_gap_mwh")
+
+
+def _ratio():
+    return F.col("supply_ratio")
+
+
+def _surplus():
+    return F.col("is_surplus")
+
+
+def _green():
+    return F.col("avg_residual_load_mwh") < 0
 
 
 def in_period(df: DataFrame, settings: Settings = DEFAULT, col: str = "date") -> DataFrame:
@@ -25,13 +51,13 @@ def in_period(df: DataFrame, settings: Settings = DEFAULT, col: str = "date") ->
 
 def _day_figures(fact: DataFrame) -> DataFrame:
     return fact.groupBy("area", "date").agg(
-        count_when(GREEN).alias("_green"),
+        count_when(_green()).alias("_green"),
         F.count(F.lit(1)).alias("_rows"),
-        F.avg(ratio(GEN - LOAD, LOAD)).alias("_share"),
-        F.avg(LOAD).alias("_load"),
-        F.sum(GEN).alias("_gen"),
-        F.sum(GAP).alias("_gap"),
-        F.avg(PRICE).alias("_price"),
+        F.avg(ratio(_gen() - _load(), _load())).alias("_share"),
+        F.avg(_load()).alias("_load"),
+        F.sum(_gen()).alias("_gen"),
+        F.sum(_gap()).alias("_gap"),
+        F.avg(_price()).alias("_price"),
     )
 
 
@@ -67,8 +93,8 @@ def greenest_day_detail(fact: DataFrame, gen_by_type: DataFrame, settings: Setti
     """
     f = in_period(fact, settings)
     days = f.groupBy("area", "date").agg(
-        count_when(GREEN).alias("day_green_hours"), F.count(F.lit(1)).alias("_rows"),
-        F.sum(GEN).alias("_gen"), F.sum(GAP).alias("_gap"),
+        count_when(_green()).alias("day_green_hours"), F.count(F.lit(1)).alias("_rows"),
+        F.sum(_gen()).alias("_gen"), F.sum(_gap()).alias("_gap"),
     ).withColumn("_pct", F.lit(100.0) * F.col("day_green_hours") / F.col("_rows"))
     w = Window.partitionBy("area").orderBy(F.col("_pct").desc(), F.col("date").asc())
     best = days.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
@@ -79,8 +105,8 @@ def greenest_day_detail(fact: DataFrame, gen_by_type: DataFrame, settings: Setti
         "area", "date", F.date_format("date", "yyyy-MM-dd").alias("date_str"),
         F.col("hour_berlin").alias("hour"), F.lpad(F.col("hour_berlin").cast("string"), 2, "0").alias("hour_str"),
         "energy_type", r2(F.coalesce(F.col("generation_mwh"), F.lit(0.0))).alias("generation_mwh"),
-        r2(LOAD).alias("grid_load_mwh"), r2(GAP).alias("surplus_mwh"),
-        F.when(GREEN, "Green").otherwise("Non-Green").alias("green_flag"),
+        r2(_load()).alias("grid_load_mwh"), r2(_gap()).alias("surplus_mwh"),
+        F.when(_green(), "Green").otherwise("Non-Green").alias("green_flag"),
         F.col("day_green_hours").cast("bigint").alias("day_green_hours"),
         r2(F.col("_pct")).alias("day_green_pct"),
         r2(F.col("_gen")).alias("day_total_generation"), r2(F.col("_gap")).alias("day_total_surplus"),
@@ -91,13 +117,13 @@ def hourly_distribution(fact: DataFrame, settings: Settings = DEFAULT) -> DataFr
     """Per area and local hour of day: green frequency, mean loads and green versus other prices."""
     agg = in_period(fact, settings).groupBy("area", F.col("hour_berlin").alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("total_intervals"),
-        count_when(GREEN).alias("green_sufficient_intervals"),
-        r2(F.avg(RES)).alias("avg_residual_load_mwh"),
-        r2(F.avg(LOAD)).alias("avg_grid_load_mwh"),
-        r2(F.avg(GEN)).alias("avg_generation_mwh"),
-        r2(F.avg(F.when(GREEN, PRICE))).alias("avg_price_green"),
-        r2(F.avg(F.when(RES >= 0, PRICE))).alias("avg_price_non_green"),
-        F.count_distinct(F.when(GREEN, F.col("date"))).cast("bigint").alias("green_days"),
+        count_when(_green()).alias("green_sufficient_intervals"),
+        r2(F.avg(_res())).alias("avg_residual_load_mwh"),
+        r2(F.avg(_load())).alias("avg_grid_load_mwh"),
+        r2(F.avg(_gen())).alias("avg_generation_mwh"),
+        r2(F.avg(F.when(_green(), _price()))).alias("avg_price_green"),
+        r2(F.avg(F.when(_res() >= 0, _price()))).alias("avg_price_non_green"),
+        F.count_distinct(F.when(_green(), F.col("date"))).cast("bigint").alias("green_days"),
         F.count_distinct("date").cast("bigint").alias("total_days"),
     )
     t, g = F.col("total_intervals"), F.col("green_sufficient_intervals")
@@ -115,14 +141,14 @@ def hourly_distribution(fact: DataFrame, settings: Settings = DEFAULT) -> DataFr
 
 def monthly_surplus_distribution(fact: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per area and calendar month: surplus hours, surplus versus other prices, days with surplus."""
-    surplus = SURPLUS == 1
+    surplus = _surplus() == 1
     agg = in_period(fact, settings).groupBy(
         "area", F.year("date").cast("bigint").alias("year"), F.month("date").cast("bigint").alias("month")
     ).agg(
         F.count(F.lit(1)).cast("bigint").alias("total_intervals"),
         count_when(surplus).alias("surplus_intervals"),
-        r2(F.avg(F.when(surplus, PRICE))).alias("avg_price_surplus"),
-        r2(F.avg(F.when(SURPLUS == 0, PRICE))).alias("avg_price_non_surplus"),
+        r2(F.avg(F.when(surplus, _price()))).alias("avg_price_surplus"),
+        r2(F.avg(F.when(_surplus() == 0, _price()))).alias("avg_price_non_surplus"),
         F.count_distinct(F.when(surplus, F.col("date"))).cast("bigint").alias("surplus_days"),
         F.count_distinct("date").cast("bigint").alias("total_days"),
     )
@@ -141,14 +167,14 @@ def monthly_surplus_distribution(fact: DataFrame, settings: Settings = DEFAULT)
 
 def price_distribution(fact: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Hourly price scatter rows with load, generation, gap, residual and surplus/green labels."""
-    return in_period(fact, settings).where(PRICE.isNotNull()).select(
+    return in_period(fact, settings).where(_price().isNotNull()).select(
         "area", "date", F.date_format("date", "yyyy-MM-dd").alias("date_str"),
         F.year("date").cast("bigint").alias("year"), F.month("date").cast("bigint").alias("month"),
-        F.col("hour_berlin").alias("hour"), PRICE.alias("price_eur_mwh"), LOAD.alias("grid_load_mwh"),
-        GEN.alias("generation_mwh"), GAP.alias("surplus_mwh"), "is_surplus",
-        F.when(SURPLUS == 1, "Surplus").otherwise("Non-Surplus").alias("surplus_flag"),
-        RES.alias("residual_load_mwh"), F.when(GREEN, "Green").otherwise("Non-Green").alias("green_flag"),
-        r2(ratio(GEN, LOAD) * 100).alias("renewable_share_pct"),
+        F.col("hour_berlin").alias("hour"), _price().alias("price_eur_mwh"), _load().alias("grid_load_mwh"),
+        _gen().alias("generation_mwh"), _gap().alias("surplus_mwh"), "is_surplus",
+        F.when(_surplus() == 1, "Surplus").otherwise("Non-Surplus").alias("surplus_flag"),
+        _res().alias("residual_load_mwh"), F.when(_green(), "Green").otherwise("Non-Green").alias("green_flag"),
+        r2(ratio(_gen(), _load()) * 100).alias("renewable_share_pct"),
     )
 
 
@@ -162,8 +188,8 @@ def residual_load_summary(fact: DataFrame, settings: Settings = DEFAULT,
     agg = in_period(fact, settings).groupBy("area").agg(
         F.count_distinct("date").cast("bigint").alias("total_days"),
         F.count(F.lit(1)).cast("bigint").alias("total_15min_intervals"),
-        count_when(GREEN).alias("green_sufficient_intervals"),
-        F.count_distinct(F.when(GREEN, F.col("date"))).cast("bigint").alias("days_with_some_green_hours"),
+        count_when(_green()).alias("green_sufficient_intervals"),
+        F.count_distinct(F.when(_green(), F.col("date"))).cast("bigint").alias("days_with_some_green_hours"),
         F.min("date").alias("period_start_date"),
         F.max("date").alias("period_end_date"),
     )
@@ -184,7 +210,7 @@ def _hourly_type_with_load(gen_by_type: DataFrame, fact: DataFrame, settings: Se
     return (
         in_period(gen_by_type, settings)
         .join(in_period(loads, settings), ["area", "date", "hour_berlin"], "left")
-        .withColumn("_load", F.coalesce(LOAD, F.lit(0.0)))
+        .withColumn("_load", F.coalesce(_load(), F.lit(0.0)))
     )
 
 

@@ -16,9 +16,32 @@ from pyspark.sql import DataFrame, Window, functions as F
 from gridlens.functions import clock, scales
 from gridlens.functions.numeric import count_when, pct_of_day, r2, ratio, round_half_away
 
-GEN, LOAD, RES, PRICE = (F.col("total_generation_mwh"), F.col("total_grid_load_mwh"),
-                         F.col("avg_residual_load_mwh"), F.col("avg_price_eur_mwh"))
-GAP, RATIO, SURPLUS = F.col("balance_gap_mwh"), F.col("supply_ratio"), F.col("is_surplus")
+def _gen():
+    return F.col("total_generation_mwh")
+
+
+def _load():
+    return F.col("total_grid_load_mwh")
+
+
+def _res():
+    return F.col("avg_residual_load_mwh")
+
+
+def _price():
+    return F.col("avg_price_eur_mwh")
+
+
+def _gap():
+    return F.col("balance_gap_mwh")
+
+
+def _ratio():
+    return F.col("supply_ratio")
+
+
+def _surplus():
+    return F.col("is_surplus")
 
 
 def _cal(with_weekday_num: bool = True):
@@ -30,25 +53,25 @@ def daily_summary(fact: DataFrame) -> DataFrame:
 
     A green (renewable-sufficient) hour has a negative mean residual load.
     """
-    surplus_hours = count_when(SURPLUS == 1)
-    green_hours = count_when(RES < 0)
+    surplus_hours = count_when(_surplus() == 1)
+    green_hours = count_when(_res() < 0)
     agg = fact.groupBy("area", "date").agg(
-        F.sum(GEN).alias("total_generation_mwh"),
-        F.avg(GEN).alias("avg_hourly_generation_mwh"),
-        F.max(GEN).alias("max_hourly_generation_mwh"),
-        F.min(GEN).alias("min_hourly_generation_mwh"),
-        F.stddev_samp(GEN).alias("stddev_generation_mwh"),
-        F.sum(LOAD).alias("total_grid_load_mwh"),
-        F.avg(LOAD).alias("avg_hourly_load_mwh"),
-        F.max(LOAD).alias("max_hourly_load_mwh"),
-        F.min(LOAD).alias("min_hourly_load_mwh"),
-        F.sum(GAP).alias("total_balance_gap_mwh"),
+        F.sum(_gen()).alias("total_generation_mwh"),
+        F.avg(_gen()).alias("avg_hourly_generation_mwh"),
+        F.max(_gen()).alias("max_hourly_generation_mwh"),
+        F.min(_gen()).alias("min_hourly_generation_mwh"),
+        F.stddev_samp(_gen()).alias("stddev_generation_mwh"),
+        F.sum(_load()).alias("total_grid_load_mwh"),
+        F.avg(_load()).alias("avg_hourly_load_mwh"),
+        F.max(_load()).alias("max_hourly_load_mwh"),
+        F.min(_load()).alias("min_hourly_load_mwh"),
+        F.sum(_gap()).alias("total_balance_gap_mwh"),
         surplus_hours.alias("surplus_hours"),
-        F.avg(RATIO).alias("avg_supply_ratio"),
-        F.avg(PRICE).alias("avg_price_eur_mwh"),
-        F.min(PRICE).alias("min_price_eur_mwh"),
-        F.max(PRICE).alias("max_price_eur_mwh"),
-        count_when(PRICE < 0).alias("negative_price_hours"),
+        F.avg(_ratio()).alias("avg_supply_ratio"),
+        F.avg(_price()).alias("avg_price_eur_mwh"),
+        F.min(_price()).alias("min_price_eur_mwh"),
+        F.max(_price()).alias("max_price_eur_mwh"),
+        count_when(_price() < 0).alias("negative_price_hours"),
         green_hours.alias("renewable_sufficient_hours"),
     )
     sh = F.col("surplus_hours")
@@ -72,15 +95,15 @@ def hourly_summary(fact: DataFrame) -> DataFrame:
         "total_generation_mwh", "total_grid_load_mwh", "avg_residual_load_mwh", "balance_gap_mwh",
         "supply_ratio", "is_surplus", "avg_price_eur_mwh", "min_price_eur_mwh", "max_price_eur_mwh",
         "negative_price_blocks",
-        scales.above(RATIO, scales.SUPPLY_STATUS).alias("supply_status"),
-        scales.below(RES, scales.RENEWABLE_STATUS).alias("renewable_status"),
-        scales.below(PRICE, scales.HOURLY_PRICE_TIER).alias("price_tier"),
+        scales.above(_ratio(), scales.SUPPLY_STATUS).alias("supply_status"),
+        scales.below(_res(), scales.RENEWABLE_STATUS).alias("renewable_status"),
+        scales.below(_price(), scales.HOURLY_PRICE_TIER).alias("price_tier"),
     )
 
 
 def daily_residual_load(daily: DataFrame) -> DataFrame:
     """Daily balance, green-sufficiency flag (12+ green hours) and (gen - load) / load in percent."""
-    gen, load = GEN, LOAD
+    gen, load = _gen(), _load()
     return daily.where(F.col("date").isNotNull()).select(
         "area", "date", "year", "month", "quarter", "week", "day_of_week_num", "day_of_week_name",
         "total_generation_mwh", "total_grid_load_mwh", r2(gen - load).alias("balance_gap_mwh"),
@@ -117,7 +140,7 @@ def energy_mix_daily(mix: DataFrame) -> DataFrame:
 def green_energy_kpi(daily: DataFrame) -> DataFrame:
     """Whole-period and latest-year counts and shares of green-sufficient days per area."""
     green = F.col("renewable_sufficient_hours") >= 12
-    gen, load = GEN, LOAD
+    gen, load = _gen(), _load()
     full = daily.groupBy("area").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_days"),
         count_when(green).alias("green_sufficient_days"),
@@ -145,16 +168,16 @@ def green_energy_kpi(daily: DataFrame) -> DataFrame:
 
 def negative_price_analysis(fact: DataFrame) -> DataFrame:
     """Daily negative-price hours, their depth, link to surplus, surplus price bands and time of day."""
-    p = PRICE
+    p = _price()
     neg = p < 0
-    surplus = SURPLUS == 1
+    surplus = _surplus() == 1
     agg = fact.groupBy("area", "date").agg(
         count_when(neg).alias("negative_price_hours"),
         count_when(p < -100).alias("extreme_negative_price_hours"),
         F.min(F.when(neg, p)).alias("min_negative_price"),
         F.avg(F.when(neg, p)).alias("avg_negative_price"),
         F.max(F.when(neg, p)).alias("max_negative_price"),
-        F.avg(F.when(neg, RATIO)).alias("avg_supply_ratio_negative_price"),
+        F.avg(F.when(neg, _ratio())).alias("avg_supply_ratio_negative_price"),
         count_when(neg & surplus).alias("negative_price_in_surplus_hours"),
         count_when(surplus & (p >= -50)).alias("surplus_high_price_hours"),
         count_when(surplus & (p >= -150) & (p < -50)).alias("surplus_low_price_hours"),
@@ -163,8 +186,8 @@ def negative_price_analysis(fact: DataFrame) -> DataFrame:
         count_when(neg & (F.col("hour_berlin") >= 12)).alias("negative_price_evening_hours"),
         F.avg(p).alias("avg_daily_price"),
         F.stddev_samp(p).alias("stddev_daily_price"),
-        F.avg(F.when(neg, RES)).alias("avg_residual_load_negative_price"),
-        F.min(F.when(neg, RES)).alias("min_residual_load_negative_price"),
+        F.avg(F.when(neg, _res())).alias("avg_residual_load_negative_price"),
+        F.min(F.when(neg, _res())).alias("min_residual_load_negative_price"),
     )
     nh = F.col("negative_price_hours")
     return agg.select(
@@ -186,7 +209,7 @@ def price_analysis(fact: DataFrame) -> DataFrame:
     """Hourly prices with daily high/low ranks, the monthly mean, deviation from it and a tier."""
     day = Window.partitionBy("area", "date")
     month = Window.partitionBy("area", F.year("date"), F.month("date"))
-    p = PRICE
+    p = _price()
     return fact.select(
         "area", "date", "hour_berlin", *_cal(),
         "avg_price_eur_mwh", "min_price_eur_mwh", "max_price_eur_mwh",
@@ -203,16 +226,16 @@ def price_analysis(fact: DataFrame) -> DataFrame:
 
 def price_correlation(fact: DataFrame) -> DataFrame:
     """Daily green fraction, price spread, surplus versus deficit prices and extreme-price counts."""
-    p = PRICE
-    surplus, deficit = SURPLUS == 1, SURPLUS == 0
+    p = _price()
+    surplus, deficit = _surplus() == 1, _surplus() == 0
     agg = fact.groupBy("area", "date").agg(
-        (count_when(RES < 0) / F.count(F.lit(1))).alias("renewable_share_above_demand"),
-        F.stddev_samp(RES).alias("stddev_residual_load"),
+        (count_when(_res() < 0) / F.count(F.lit(1))).alias("renewable_share_above_demand"),
+        F.stddev_samp(_res()).alias("stddev_residual_load"),
         F.avg(p).alias("avg_price_eur_mwh"),
         F.min(p).alias("min_price_eur_mwh"),
         F.max(p).alias("max_price_eur_mwh"),
         F.stddev_samp(p).alias("stddev_price_eur_mwh"),
-        F.avg(RATIO).alias("avg_supply_ratio"),
+        F.avg(_ratio()).alias("avg_supply_ratio"),
         count_when(surplus).alias("surplus_hours_count"),
         count_when(deficit).alias("deficit_hours_count"),
         F.avg(F.when(surplus, p)).alias("avg_price_surplus_hours"),
@@ -220,7 +243,7 @@ def price_correlation(fact: DataFrame) -> DataFrame:
         count_when(p < 0).alias("negative_price_hours"),
         count_when(p < -100).alias("extreme_negative_price_hours"),
         count_when(p > 300).alias("extreme_high_price_hours"),
-        count_when(RES < 0).alias("renewable_sufficient_hours"),
+        count_when(_res() < 0).alias("renewable_sufficient_hours"),
     )
     s, d = F.col("avg_price_surplus_hours"), F.col("avg_price_deficit_hours")
     return agg.select(
@@ -269,7 +292,7 @@ def residual_load_analysis(daily: DataFrame) -> DataFrame:
     The daily share and ratio are rounded before averaging (2 and 4 decimals).
     Both grains come from one grouping-sets aggregation (a single pass).
     """
-    gen, load = GEN, LOAD
+    gen, load = _gen(), _load()
     days = daily.select(
         "area", F.year("date").alias("y"), F.month("date").alias("m"),
         F.when(F.col("renewable_sufficient_hours") >= 12, 1).otherwise(0).alias("green"),
@@ -311,18 +334,18 @@ def surplus_temporal_pattern(fact: DataFrame) -> DataFrame:
 
     Counts are of hourly rows, although the column names say 15-minute intervals.
     """
-    p = PRICE
-    surplus, deficit = SURPLUS == 1, SURPLUS == 0
+    p = _price()
+    surplus, deficit = _surplus() == 1, _surplus() == 0
     agg = fact.groupBy("area", F.month("date").cast("bigint").alias("month_num"), "hour_berlin").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_15min_intervals"),
         count_when(surplus).alias("surplus_15min_intervals"),
-        F.avg(F.when(surplus, RATIO)).alias("avg_supply_ratio_surplus"),
-        F.avg(F.when(deficit, RATIO)).alias("avg_supply_ratio_deficit"),
+        F.avg(F.when(surplus, _ratio())).alias("avg_supply_ratio_surplus"),
+        F.avg(F.when(deficit, _ratio())).alias("avg_supply_ratio_deficit"),
         F.avg(F.when(surplus, p)).alias("avg_price_surplus"),
         F.avg(F.when(deficit, p)).alias("avg_price_deficit"),
         count_when(surplus & (p < 0)).alias("negative_price_in_surplus"),
-        F.avg(F.when(surplus, RES)).alias("avg_residual_load_surplus"),
-        F.min(F.when(surplus, RES)).alias("min_residual_load_surplus"),
+        F.avg(F.when(surplus, _res())).alias("avg_residual_load_surplus"),
+        F.min(F.when(surplus, _res())).alias("min_residual_load_surplus"),
     )
     s, d = F.col("avg_price_surplus"), F.col("avg_price_deficit")
     n_s = F.col("surplus_15min_intervals")

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import balance, dedupe, mix, period_reports, reports
-from gridlens.session import use_utc
+from gridlens.operators import staging as _staging
+from gridlens.plans import writes as _writes
+from gridlens.session import fresh_dir as _fresh_dir, use_utc
 from gridlens.settings import DEFAULT, Settings
 from gridlens.sources import tables
 
@@ -147,3 +149,39 @@ def energy_production_stacked(spark: SparkSession, folder: str, settings: Settin
 def energy_production_stacked_daily(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     fact, by_type = _fact_and_types(spark, folder, settings)
     return period_reports.energy_production_stacked_daily(by_type, fact, settings)
+
+
+# ---------------------------------------------------------------- table builds
+
+def _written(spark, df: DataFrame, name: str, partition_by, sort_by=None) -> DataFrame:
+    path = _fresh_dir(spark, name)
+    _writes.write_table(df, path, partition_by, sort_by)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def build_staging_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the staging generation table partitioned by UTC year and month, sorted by type and time."""
+    gen, _, _, _ = _inputs(spark, folder)
+    stg = _staging.stg_generation(gen)
+    return _written(spark, stg, "stg_generation", ["year", "month"], ["energy_type", "timestamp_utc"])
+
+
+def build_staging_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    _, load, _, _ = _inputs(spark, folder)
+    return _written(spark, _staging.stg_consumption(load), "stg_consumption", ["year", "month"], ["timestamp_utc"])
+
+
+def build_staging_prices(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, price, _ = _inputs(spark, folder)
+    return _written(spark, _staging.stg_prices(price), "stg_prices", ["year", "month"], ["timestamp_utc"])
+
+
+def build_energy_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the hourly fact partitioned by local date."""
+    return _written(spark, energy_balance(spark, folder), "fct_energy_balance", ["date"], ["area", "hour_berlin"])
+
+
+def build_energy_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the energy mix partitioned by local date and clustered by energy type."""
+    return _written(spark, energy_mix(spark, folder), "mart_energy_mix", ["berlin_date"],
+                    ["energy_type", "area", "timestamp_utc"])
