@@ -38,3 +38,22 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (the equivalent of ``--py-files``).
+
+    Python functions that run on executors (grouped-map state functions) are
+    pickled by reference to their module, so workers need the package.  It is
+    zipped once per session into the shared folder and added to the session.
+    """
+    if spark.conf.get("spark.gridlens.shipped", "false") == "true":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "gridlens"), "zip", os.path.dirname(pkg_dir), "gridlens")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.gridlens.shipped", "true")
