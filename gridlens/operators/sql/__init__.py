@@ -33,6 +33,7 @@ DEPENDS = {
 }
 
 
+
 def text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text().strip().rstrip(";")
 

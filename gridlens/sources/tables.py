@@ -14,9 +14,28 @@ CONSUMPTION_SERIES = ["grid_load", "residual_load", "pumped_storage_consumption"
 PRICE_SERIES = "day_ahead"
 
 
+# Declared schemas of the input tables; reading with them skips footer inference.
+SCHEMAS = {
+    "series_catalog": "series_id BIGINT, series_name STRING, domain STRING, category STRING, unit STRING",
+    "chunk_index": "series_id BIGINT, area STRING, resolution STRING, timestamps ARRAY<BIGINT>, fetched_at TIMESTAMP",
+    "chunk_payloads": ("area STRING, series_id BIGINT, chunk_start_ms BIGINT, file_path STRING, "
+                       "landed_at TIMESTAMP, body STRING"),
+    "gen_readings": ("timestamp_utc TIMESTAMP, energy_type STRING, value_mwh DOUBLE, category STRING, date STRING, "
+                     "area STRING, loaded_at TIMESTAMP"),
+    "load_readings": ("timestamp_utc TIMESTAMP, grid_load DOUBLE, residual_load DOUBLE, "
+                      "pumped_storage_consumption DOUBLE, date STRING, area STRING, loaded_at TIMESTAMP"),
+    "price_readings": ("timestamp_utc TIMESTAMP, price_eur_mwh DOUBLE, price_type STRING, date STRING, area STRING, "
+                       "loaded_at TIMESTAMP"),
+    "export_lines": "file_name STRING, line_no BIGINT, line STRING",
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One input table, ``<folder>/<name>.parquet``, read with its declared schema."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def generation(spark, folder):
