@@ -30,6 +30,11 @@ DEPENDS = {
     "residual_load_analysis": ["energy_balance", "daily_summary"],
     "price_analysis": ["energy_balance"],
     "renewable_trend": ["energy_mix"],
+    "top_greenest_days_compat": ["energy_balance_compat"],
+    "residual_load_summary_compat": ["energy_balance_compat"],
+    "energy_production_stacked_daily": ["energy_balance"],
+    "area_green_ranking": ["energy_balance"],
+    "dq_constraints": ["energy_mix"],
 }
 
 

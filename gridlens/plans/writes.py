@@ -24,10 +24,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def _clustered(df: DataFrame, partition_by: list[str], sort_by: list[str]) -> DataFrame:
+    """Range-partition on the partition and sort columns before a partitioned write.
+
+    Each task then holds a contiguous run of partition values, so a partition
+    directory gets one or two files instead of one per task, and the sampled
+    range bounds keep tasks balanced even when one value holds many rows.
+    """
+    cols = partition_by + sort_by
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None) -> None:
     """Replace the whole table at ``path``; rows sorted within files for min/max skipping."""
-    out = df.sortWithinPartitions(*((partition_by or []) + (sort_by or []))) if (partition_by or sort_by) else df
+    if partition_by:
+        out = _clustered(df, partition_by, sort_by or [])
+    elif sort_by:
+        out = df.sortWithinPartitions(*sort_by)
+    else:
+        out = df
     w = out.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -36,7 +52,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
     """Overwrite only the partitions that ``df`` has rows for; others stay as they are."""
-    (df.sortWithinPartitions(*(partition_by + (sort_by or [])))
+    (_clustered(df, partition_by, sort_by or [])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
