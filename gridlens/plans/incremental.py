@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlens.functions import clock
 from gridlens.operators import balance, mix
-from gridlens.plans.writes import _remove_own, replace_partitions, table_exists, write_table
+from gridlens.plans.writes import _remove_own, partition_predicate, replace_partitions, table_exists, write_table
 from gridlens.session import fresh_dir
 from gridlens.settings import DEFAULT, Settings
 
@@ -48,17 +48,37 @@ def upsert_energy_mix(spark: SparkSession, gen: DataFrame, load: DataFrame, pric
     fresh = mix.energy_mix(gen, load, prices, settings)
     if not table_exists(spark, target):
         write_table(fresh, target, ["berlin_date"], ["energy_type", "area", "timestamp_utc"])
+        _write_mark(spark, target, "_high_water_mark", read_mix(spark, target).agg(F.max("timestamp_utc")))
         return
     current = spark.read.parquet(target)
     if _types(current) != _types(fresh):
         raise SchemaChanged(f"mix schema changed: {_types(current)} != {_types(fresh)}")
-    h = current.agg(F.max("timestamp_utc")).first()[0] or EPOCH
+    h = _read_mark(spark, target, "_high_water_mark")
+    if h is None:
+        h = current.agg(F.max("timestamp_utc")).first()[0]
+    h = h or EPOCH
+    # Rows at or after h lie in local dates from the day before h's UTC date on.
+    since = F.col("berlin_date") >= F.lit((h - dt.timedelta(days=1)).date())
     new = fresh.where(F.col("timestamp_utc") >= F.lit(h))
+    recent = current.where(since)
     touched = new.select("berlin_date").union(
-        current.where(F.col("timestamp_utc") >= F.lit(h)).select("berlin_date")).distinct()
-    kept = current.where(F.col("timestamp_utc") < F.lit(h)).join(touched, "berlin_date", "left_semi")
+        recent.where(F.col("timestamp_utc") >= F.lit(h)).select("berlin_date"))
+    kept = current.where(partition_predicate(touched, ["berlin_date"])).where(F.col("timestamp_utc") < F.lit(h))
     content = kept.select(*fresh.columns).unionByName(new)
     _replace_via_staging(spark, content, target, ["berlin_date"], ["energy_type", "area", "timestamp_utc"])
+    _write_mark(spark, target, "_high_water_mark", read_mix(spark, target).where(since).agg(F.max("timestamp_utc")))
+
+
+def _write_mark(spark: SparkSession, target: str, name: str, one_row: DataFrame) -> None:
+    """Store a one-value mark beside the table (names starting with '_' are not read as table data)."""
+    one_row.toDF("mark").write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
+
+
+def _read_mark(spark: SparkSession, target: str, name: str):
+    path = f"{target.rstrip('/')}/{name}"
+    if not table_exists(spark, path):
+        return None
+    return spark.read.parquet(path).first()[0]
 
 
 def _watermark_path(target: str) -> str:
@@ -94,9 +114,10 @@ def upsert_energy_balance(spark: SparkSession, gen: DataFrame, load: DataFrame,
                 "area", clock.local_date(F.col("timestamp_utc"), settings.zone).alias("date"))
 
         touched = touched_of(gen).union(touched_of(load)).union(touched_of(prices)).distinct()
-        current = spark.read.parquet(target).select(*balance.FACT_COLUMNS)
-        dates = touched.select("date").distinct()
-        kept = current.join(dates, "date", "left_semi").join(touched, ["area", "date"], "left_anti")
+        # Touched dates are bounded by the calendar; a literal predicate prunes the target's partitions.
+        current = spark.read.parquet(target).where(partition_predicate(touched, ["date"])).select(
+            *balance.FACT_COLUMNS)
+        kept = current.join(touched, ["area", "date"], "left_anti")
         new = fresh.join(touched, ["area", "date"], "left_semi")
         _replace_via_staging(spark, kept.unionByName(new), target, ["date"], ["area", "hour_berlin"])
     if new_mark is not None:

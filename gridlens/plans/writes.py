@@ -62,6 +62,25 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
+def partition_predicate(touched: DataFrame, partition_by: list[str]):
+    """A literal filter selecting the given partitions, so the scan prunes the rest.
+
+    The touched partition values are few (series x years, or dates of a refresh)
+    and are gathered on the driver to build the predicate.
+    """
+    rows = touched.select(*partition_by).distinct().collect()
+    if not rows:
+        return F.lit(False)
+    pred = None
+    for r in rows:
+        term = None
+        for c in partition_by:
+            eq = F.col(c).isNull() if r[c] is None else (F.col(c) == F.lit(r[c]))
+            term = eq if term is None else term & eq
+        pred = term if pred is None else pred | term
+    return pred
+
+
 def merge_into_partitions(spark: SparkSession, new_rows: DataFrame, path: str, partition_by: list[str],
                           key: list[str], order: str, sort_by: list[str] | None = None) -> None:
     """Upsert ``new_rows`` into the partitioned table at ``path``.
@@ -72,14 +91,16 @@ def merge_into_partitions(spark: SparkSession, new_rows: DataFrame, path: str, p
     """
     staging = fresh_dir(spark, "merge-staging")
     cols = new_rows.columns
+    # Land the new rows once: both the partition list and the merge read this copy.
+    new_rows.write.mode("overwrite").parquet(f"{staging}/new")
+    new_rows = spark.read.parquet(f"{staging}/new").select(*cols)
     merged = new_rows
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*cols)
-        touched = new_rows.select(*partition_by).distinct()
-        merged = existing.join(touched, partition_by, "left_semi").unionByName(new_rows)
+        existing = spark.read.parquet(path).where(partition_predicate(new_rows, partition_by)).select(*cols)
+        merged = existing.unionByName(new_rows)
     others = [c for c in cols if c not in key and c != order]
     latest = merged.groupBy(*key).agg(*[F.max_by(c, order).alias(c) for c in others],
                                       F.max(order).alias(order)).select(*cols)
-    latest.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.parquet(staging), path, partition_by, sort_by)
+    latest.write.mode("overwrite").parquet(f"{staging}/merged")
+    replace_partitions(spark.read.parquet(f"{staging}/merged"), path, partition_by, sort_by)
     _remove_own(spark, staging)
