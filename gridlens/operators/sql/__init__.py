@@ -35,7 +35,21 @@ DEPENDS = {
     "energy_production_stacked_daily": ["energy_balance"],
     "area_green_ranking": ["energy_balance"],
     "dq_constraints": ["energy_mix"],
+    "market_frame": ["clean_exports"],
+    "dq_negative_counts": ["clean_exports"],
+    "negative_price_calendar": ["clean_exports"],
+    "dq_time_gaps": ["clean_exports"],
 }
+MARKET = ["clean_exports", "market_frame"]
+for _name in ["reconcile_residual_load", "surplus_moments", "surplus_calendar_counts", "record_share_moment",
+              "green_sufficiency", "daily_green_stats", "price_driver_correlation", "price_by_surplus",
+              "price_box_stats"]:
+    DEPENDS[_name] = MARKET
+for _name in ["record_day_mix"]:
+    DEPENDS[_name] = MARKET + ["record_share_moment"]
+for _name in ["theoretical_export", "theoretical_export_compat"]:
+    DEPENDS[_name] = MARKET + ["record_share_moment", "record_day_mix"]
+DEPENDS["green_day_extremes"] = MARKET + ["daily_green_stats"]
 
 
 
