@@ -50,6 +50,10 @@ for _name in ["record_day_mix"]:
 for _name in ["theoretical_export", "theoretical_export_compat"]:
     DEPENDS[_name] = MARKET + ["record_share_moment", "record_day_mix"]
 DEPENDS["green_day_extremes"] = MARKET + ["daily_green_stats"]
+DEPENDS["series_window"] = ["clean_exports"]
+DEPENDS["export_to_raw_generation"] = ["clean_exports"]
+DEPENDS["greenest_day_detail"] = ["energy_balance"]
+DEPENDS["energy_production_stacked"] = ["energy_balance"]
 
 
 
