@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import balance, dedupe, mix, period_reports, reports
 from gridlens.operators import staging as _staging
+from gridlens.operators import wide as _wide
 from gridlens.plans import writes as _writes
 from gridlens.session import fresh_dir as _fresh_dir, use_utc
 from gridlens.settings import DEFAULT, Settings
@@ -185,3 +186,14 @@ def build_energy_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Write the energy mix partitioned by local date and clustered by energy type."""
     return _written(spark, energy_mix(spark, folder), "mart_energy_mix", ["berlin_date"],
                     ["energy_type", "area", "timestamp_utc"])
+
+
+def widen_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide generation frame: one row per area and slot, a column per type, missing values as 0."""
+    gen, _, _, _ = _inputs(spark, folder)
+    return _wide.widen_generation(gen)
+
+
+def api_series_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the wide generation frame as CSV below the shared folder and read it back typed."""
+    return _wide.series_csv_roundtrip(spark, widen_generation(spark, folder), _fresh_dir(spark, "series_csv"))

@@ -19,6 +19,11 @@ MISSING_TEXTS = ["-", "nan", "None"]
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
+def read_export_csv(spark, path: str, sep: str = ";") -> DataFrame:
+    """Read export CSV files with a header, every column as text (no type inference)."""
+    return spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+
+
 def normalize_header(h):
     """Series name of a header: text before ' [', trimmed, lower-cased, non-alphanumeric runs to '_'."""
     base = F.lower(F.trim(F.substring_index(h, " [", 1)))

@@ -140,3 +140,10 @@ def test_fact_does_not_depend_on_partitioning(spark, sf001):
         same_rows(jobs.energy_balance(spark, sf001), base, ["area", "date", "hour_berlin"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_csv_round_trip_is_exact(spark, folder):
+    wide = jobs.widen_generation(spark, folder)
+    snapshot = spark.createDataFrame(wide.collect(), wide.schema)
+    back = jobs.api_series_csv_roundtrip(spark, folder)
+    same_rows(back, snapshot, ["area", "timestamp_utc"], abs_tol=0.0)
