@@ -51,6 +51,9 @@ for _name in ["theoretical_export", "theoretical_export_compat"]:
     DEPENDS[_name] = MARKET + ["record_share_moment", "record_day_mix"]
 DEPENDS["green_day_extremes"] = MARKET + ["daily_green_stats"]
 DEPENDS["series_window"] = ["clean_exports"]
+for _name in ["backfill_landed_chunks", "load_generation_year", "load_consumption_year", "load_prices_year",
+              "missing_series_report"]:
+    DEPENDS[_name] = ["landed_readings"]
 DEPENDS["export_to_raw_generation"] = ["clean_exports"]
 DEPENDS["greenest_day_detail"] = ["energy_balance"]
 DEPENDS["energy_production_stacked"] = ["energy_balance"]
