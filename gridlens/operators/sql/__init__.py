@@ -51,6 +51,8 @@ for _name in ["theoretical_export", "theoretical_export_compat"]:
     DEPENDS[_name] = MARKET + ["record_share_moment", "record_day_mix"]
 DEPENDS["green_day_extremes"] = MARKET + ["daily_green_stats"]
 DEPENDS["series_window"] = ["clean_exports"]
+DEPENDS["event_mix_shift"] = ["clean_exports"]
+DEPENDS["missing_generation_types"] = ["landed_readings"]
 for _name in ["backfill_landed_chunks", "load_generation_year", "load_consumption_year", "load_prices_year",
               "missing_series_report"]:
     DEPENDS[_name] = ["landed_readings"]

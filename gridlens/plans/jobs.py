@@ -157,7 +157,8 @@ def energy_production_stacked_daily(spark: SparkSession, folder: str, settings:
 def _written(spark, df: DataFrame, name: str, partition_by, sort_by=None) -> DataFrame:
     path = _fresh_dir(spark, name)
     _writes.write_table(df, path, partition_by, sort_by)
-    return spark.read.parquet(path).select(*df.columns)
+    # Read back with the written schema so partition columns keep their declared types.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def build_staging_generation(spark: SparkSession, folder: str) -> DataFrame:
