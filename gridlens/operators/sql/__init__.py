@@ -52,6 +52,7 @@ for _name in ["theoretical_export", "theoretical_export_compat"]:
 DEPENDS["green_day_extremes"] = MARKET + ["daily_green_stats"]
 DEPENDS["series_window"] = ["clean_exports"]
 DEPENDS["event_mix_shift"] = ["clean_exports"]
+DEPENDS["green_streaks"] = ["energy_balance"]
 DEPENDS["missing_generation_types"] = ["landed_readings"]
 for _name in ["backfill_landed_chunks", "load_generation_year", "load_consumption_year", "load_prices_year",
               "missing_series_report"]:

@@ -159,3 +159,23 @@ def test_export_clock_changes(spark):
     assert got == want
     clean = exports.clean_export_file(df).orderBy("line_no").first()
     assert clean.end_wall == dt.datetime(2023, 10, 29, 2, 0)
+
+
+def test_green_streaks_break_at_gaps_and_at_the_merged_autumn_hour(spark, catalog):
+    from gridlens.operators import trends
+    # Made-up readings: residual load is negative in every listed hour.
+    hours = [ts(2023, 10, 27, 21), ts(2023, 10, 27, 22), ts(2023, 10, 27, 23),   # 23:00-01:00 local, over midnight
+             ts(2023, 10, 28, 2),                                               # after a gap
+             ts(2023, 10, 29, 0), ts(2023, 10, 29, 1), ts(2023, 10, 29, 2)]     # 02:00 summer+winter, then 03:00
+    instants = [h + dt.timedelta(minutes=15 * i) for h in hours for i in range(4)]
+    g, _, p = frames(spark, instants)
+    c = spark.createDataFrame([(t, 10.0, -5.0, 0.0, "x", "A", LOADED) for t in instants], LOAD)
+    fact = balance.energy_balance(g, c, p, catalog)
+    runs = sorted((r.start_date, r.start_hour, r.end_date, r.end_hour, r.hours)
+                  for r in trends.green_streaks(fact).collect())
+    assert runs == [
+        (dt.date(2023, 10, 27), 23, dt.date(2023, 10, 28), 1, 3),
+        (dt.date(2023, 10, 28), 4, dt.date(2023, 10, 28), 4, 1),
+        (dt.date(2023, 10, 29), 2, dt.date(2023, 10, 29), 2, 1),
+        (dt.date(2023, 10, 29), 3, dt.date(2023, 10, 29), 3, 1),
+    ]
