@@ -72,15 +72,15 @@ def export_lines_parsed(lines: DataFrame, settings: Settings = DEFAULT) -> DataF
     gap_snapped = first - (F.col("start_wall") - F.date_trunc("hour", F.col("start_wall")))
     one_hour = F.expr("INTERVAL 1 HOUR")
     ambiguous = clock.wall_time(first + one_hour, settings.zone) == F.col("start_wall")
-    d = d.withColumn("_first", F.when(in_gap, gap_snapped).otherwise(first)).withColumn("_amb", ambiguous)
-    # Only the few ambiguous lines need their occurrence order; rank them apart
-    # from the bulk and join the ranks back (a small, broadcastable side).
-    amb = d.where(F.col("_amb")).select("file_name", "line_no", "start_wall")
-    occ = amb.select(
-        "file_name", "line_no",
-        F.row_number().over(Window.partitionBy("file_name", "start_wall").orderBy("line_no")).alias("_occ"))
-    d = d.join(occ, ["file_name", "line_no"], "left")
-    later = F.col("_amb") & (F.coalesce(F.col("_occ"), F.lit(1)) > 1)
+    # Occurrence of a wall time within its file, in line order.  The window key
+    # (file, wall time) holds one row per line except in the repeated autumn
+    # hour, where it holds two, so no partition grows with the file; lines whose
+    # time does not parse each form their own group.
+    unparsed = F.when(F.col("start_wall").isNull(), F.col("line_no"))
+    occ = F.row_number().over(Window.partitionBy("file_name", "start_wall", unparsed).orderBy("line_no"))
+    d = d.withColumn("_first", F.when(in_gap, gap_snapped).otherwise(first)).withColumn(
+        "_amb", ambiguous).withColumn("_occ", occ)
+    later = F.col("_amb") & (F.col("_occ") > 1)
     ts = F.when(later, F.col("_first") + one_hour).otherwise(F.col("_first"))
     return d.withColumn("timestamp_utc", ts).drop("_first", "_amb", "_occ")
 
