@@ -119,14 +119,16 @@ def _finish(gen_h: DataFrame, load_h: DataFrame, price_h: DataFrame) -> DataFram
 
 
 def energy_balance(gen: DataFrame, load: DataFrame, prices: DataFrame, catalog: DataFrame,
-                   settings: Settings = DEFAULT) -> DataFrame:
+                   settings: Settings = DEFAULT, by_type: DataFrame | None = None) -> DataFrame:
     """Hourly energy-balance fact from deduplicated inputs (latest delivery wins).
 
     total_grid_load_mwh sums the slot loads so that it is comparable with summed
     generation; supply_ratio = generation / load (NULL for a NULL or zero load);
-    is_surplus = 1 when generation exceeds load.
+    is_surplus = 1 when generation exceeds load.  ``by_type`` may pass in the
+    hourly generation per type when the caller needs it too, so it is built once.
     """
-    by_type = hourly_generation_by_type(latest_generation_by_hour(gen, settings))
+    if by_type is None:
+        by_type = hourly_generation_by_type(latest_generation_by_hour(gen, settings))
     load_slots = latest_consumption_by_hour(load, settings)
     load_h = load_slots.groupBy(*HOUR_KEY).agg(
         F.sum("grid_load").alias("total_grid_load_mwh"),

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from gridlens.functions.numeric import count_when, r2, ratio
+from gridlens.session import shared_dir
 from gridlens.settings import DEFAULT, Settings
 
 def _gen():
@@ -90,8 +91,11 @@ def greenest_day_detail(fact: DataFrame, gen_by_type: DataFrame, settings: Setti
     """Hour-by-type breakdown of each area's day with the highest share of green hours.
 
     ``gen_by_type`` is hourly generation per (area, date, hour_berlin, energy_type).
+    The period's hourly rows are read three times, so they are checkpointed to
+    the shared folder once.
     """
-    f = in_period(fact, settings)
+    shared_dir(fact.sparkSession)
+    f = in_period(fact, settings).checkpoint()
     days = f.groupBy("area", "date").agg(
         count_when(_green()).alias("day_green_hours"), F.count(F.lit(1)).alias("_rows"),
         F.sum(_gen()).alias("_gen"), F.sum(_gap()).alias("_gap"),

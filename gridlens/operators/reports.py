@@ -138,32 +138,39 @@ def energy_mix_daily(mix: DataFrame) -> DataFrame:
 
 
 def green_energy_kpi(daily: DataFrame) -> DataFrame:
-    """Whole-period and latest-year counts and shares of green-sufficient days per area."""
+    """Whole-period and latest-year counts and shares of green-sufficient days per area.
+
+    One aggregation computes both rows: the area's latest year comes from a
+    window over its daily rows (one row per day), and the latest-year figures
+    are conditional aggregates over the same pass.
+    """
     green = F.col("renewable_sufficient_hours") >= 12
     gen, load = _gen(), _load()
-    full = daily.groupBy("area").agg(
+    latest = F.year("date") == F.max(F.year("date")).over(Window.partitionBy("area"))
+    d = daily.withColumn("_latest", latest)
+    agg = d.groupBy("area").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_days"),
         count_when(green).alias("green_sufficient_days"),
         r2(F.avg(ratio(gen - load, load) * 100)).alias("avg_renewable_share_pct"),
         r2(F.avg(gen - load)).alias("avg_balance_gap_mwh"),
         r2(F.avg("avg_price_eur_mwh")).alias("avg_price_eur_mwh"),
-    ).withColumn("green_sufficient_pct",
-                 r2(F.lit(100.0) * F.col("green_sufficient_days") / F.col("total_days")))
-    latest_year = F.max(F.year("date")).over(Window.partitionBy("area"))
-    latest = (
-        daily.withColumn("_latest", latest_year).where(F.year("date") == F.col("_latest"))
-        .groupBy("area").agg(
-            F.count(F.lit(1)).cast("bigint").alias("days_in_period"),
-            count_when(green).alias("green_days_in_period"),
-        ).withColumn("green_pct_in_period",
-                     r2(F.lit(100.0) * F.col("green_days_in_period") / F.col("days_in_period")))
+        count_when(F.col("_latest")).alias("days_in_period"),
+        count_when(F.col("_latest") & green).alias("green_days_in_period"),
     )
-    cols = ["area", "metric_type", "total_days", "green_sufficient_days", "green_sufficient_pct",
-            "avg_renewable_share_pct", "avg_balance_gap_mwh", "avg_price_eur_mwh",
-            "days_in_period", "green_days_in_period", "green_pct_in_period"]
-    a = full.withColumn("metric_type", F.lit("FULL_PERIOD"))
-    b = latest.withColumn("metric_type", F.lit("LATEST_YEAR"))
-    return a.unionByName(b, allowMissingColumns=True).select(*cols)
+    null_long, null_double = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    full = F.struct(
+        F.lit("FULL_PERIOD").alias("metric_type"), F.col("total_days"), F.col("green_sufficient_days"),
+        r2(F.lit(100.0) * F.col("green_sufficient_days") / F.col("total_days")).alias("green_sufficient_pct"),
+        F.col("avg_renewable_share_pct"), F.col("avg_balance_gap_mwh"), F.col("avg_price_eur_mwh"),
+        null_long.alias("days_in_period"), null_long.alias("green_days_in_period"),
+        null_double.alias("green_pct_in_period"))
+    year = F.struct(
+        F.lit("LATEST_YEAR").alias("metric_type"), null_long.alias("total_days"),
+        null_long.alias("green_sufficient_days"), null_double.alias("green_sufficient_pct"),
+        null_double.alias("avg_renewable_share_pct"), null_double.alias("avg_balance_gap_mwh"),
+        null_double.alias("avg_price_eur_mwh"), F.col("days_in_period"), F.col("green_days_in_period"),
+        r2(F.lit(100.0) * F.col("green_days_in_period") / F.col("days_in_period")).alias("green_pct_in_period"))
+    return agg.select("area", F.explode(F.array(full, year)).alias("_r")).select("area", "_r.*")
 
 
 def negative_price_analysis(fact: DataFrame) -> DataFrame:

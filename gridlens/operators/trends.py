@@ -136,8 +136,15 @@ def price_from_residual_load(fact: DataFrame, cutoff=None) -> DataFrame:
     Dates before the cutoff train the model, later dates are predicted; the split
     is by date, never by random row.
     """
-    rows = price_model_rows(fact)
-    cut = split_date(rows).scalar() if cutoff is None else F.lit(cutoff).cast("date")
+    from gridlens.session import shared_dir
+
+    shared_dir(fact.sparkSession)
+    # Hourly rows are used three times (cutoff, training, testing): checkpoint them
+    # once to the shared folder so the fact is computed once and lineage stays short.
+    rows = price_model_rows(fact).checkpoint()
+    if cutoff is None:
+        cutoff = split_date(rows).first()[0]
+    cut = F.lit(cutoff).cast("date")
     train = rows.where(F.col("date") < cut)
     test = rows.where(F.col("date") >= cut)
     model = fit_price_model(train)

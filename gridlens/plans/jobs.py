@@ -14,7 +14,7 @@ from gridlens.operators import balance, dedupe, mix, period_reports, reports
 from gridlens.operators import staging as _staging
 from gridlens.operators import wide as _wide
 from gridlens.plans import writes as _writes
-from gridlens.session import fresh_dir as _fresh_dir, use_utc
+from gridlens.session import fresh_dir as _fresh_dir, shared_dir, use_utc
 from gridlens.settings import DEFAULT, Settings
 from gridlens.sources import tables
 
@@ -110,9 +110,15 @@ def top_greenest_days_compat(spark: SparkSession, folder: str, k: int = 10,
 
 
 def _fact_and_types(spark, folder, settings):
+    """The hourly fact and the hourly generation per type it is built from.
+
+    Both are used by the caller, so the per-type frame is checkpointed to the
+    shared folder once and the fact is built on top of it.
+    """
     gen, load, price, cat = _inputs(spark, folder)
-    by_type = balance.hourly_generation_by_type(balance.latest_generation_by_hour(gen, settings))
-    return balance.energy_balance(gen, load, price, cat, settings), by_type
+    shared_dir(spark)
+    by_type = balance.hourly_generation_by_type(balance.latest_generation_by_hour(gen, settings)).checkpoint()
+    return balance.energy_balance(gen, load, price, cat, settings, by_type=by_type), by_type
 
 
 def greenest_day_detail(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:

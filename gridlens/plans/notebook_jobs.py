@@ -15,7 +15,7 @@ from gridlens.functions import clock
 from gridlens.operators import audits, market, quality, trends
 from gridlens.plans import jobs
 from gridlens.plans.writes import write_table
-from gridlens.session import fresh_dir, use_utc
+from gridlens.session import fresh_dir, shared_dir, use_utc
 from gridlens.settings import DEFAULT, Settings
 from gridlens.sources import bronze, chunks, exports, tables, warehouse
 
@@ -36,6 +36,12 @@ def market_frame(spark: SparkSession, folder: str) -> DataFrame:
     return market.market_frame(clean_exports(spark, folder))
 
 
+def _reused_market_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The market frame checkpointed to the shared folder, for jobs that read it more than once."""
+    shared_dir(spark)
+    return market_frame(spark, folder).checkpoint()
+
+
 def reconcile_residual_load(spark, folder):
     return market.reconcile_residual_load(market_frame(spark, folder))
 
@@ -45,7 +51,7 @@ def surplus_moments(spark, folder):
 
 
 def surplus_calendar_counts(spark, folder, clock_name: str = "utc"):
-    return market.surplus_calendar_counts(market_frame(spark, folder), clock_name)
+    return market.surplus_calendar_counts(_reused_market_frame(spark, folder), clock_name)
 
 
 def record_share_moment(spark, folder):
@@ -53,16 +59,16 @@ def record_share_moment(spark, folder):
 
 
 def record_day_mix(spark, folder):
-    return market.record_day_mix(market_frame(spark, folder))
+    return market.record_day_mix(_reused_market_frame(spark, folder))
 
 
 def theoretical_export(spark, folder):
-    return market.theoretical_export(market_frame(spark, folder))
+    return market.theoretical_export(_reused_market_frame(spark, folder))
 
 
 def theoretical_export_compat(spark, folder):
     """Theoretical export as published, with the extra division by four."""
-    return market.theoretical_export(market_frame(spark, folder), divisor=4.0)
+    return market.theoretical_export(_reused_market_frame(spark, folder), divisor=4.0)
 
 
 def green_sufficiency(spark, folder):
@@ -74,7 +80,8 @@ def daily_green_stats(spark, folder):
 
 
 def green_day_extremes(spark, folder, k: int = 10):
-    return market.green_day_extremes(daily_green_stats(spark, folder), k)
+    shared_dir(spark)
+    return market.green_day_extremes(daily_green_stats(spark, folder).checkpoint(), k)
 
 
 def price_driver_correlation(spark, folder):
@@ -86,7 +93,7 @@ def price_by_surplus(spark, folder):
 
 
 def price_box_stats(spark, folder):
-    return market.price_box_stats(market_frame(spark, folder))
+    return market.price_box_stats(_reused_market_frame(spark, folder))
 
 
 def share_price_sample(spark, folder, n: int = 8000, seed: int = 42):
