@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from gridlens.functions import clock
 from gridlens.functions.numeric import count_when, ratio
+from gridlens.session import shared_dir
 from gridlens.settings import DEFAULT, Settings
 from gridlens.sources.tables import CONSUMPTION_SERIES, GENERATION_TYPES
 
@@ -273,7 +274,10 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 def negative_price_calendar(clean: DataFrame) -> DataFrame:
     """Negative-price slots per area: total and by local year, month, hour and weekday (all seven)."""
-    prices = clean.where((F.col("kind") == "prices") & F.col("series").startswith("bidding_zone"))
+    # The bidding-zone price rows feed four aggregations; checkpoint them once.
+    shared_dir(clean.sparkSession)
+    prices = clean.where((F.col("kind") == "prices") & F.col("series").startswith("bidding_zone")).select(
+        "area", "start_wall", "value").checkpoint()
     neg = prices.where(F.col("value") < 0)
     w = F.col("start_wall")
     d = neg.select("area", F.year(w).cast("string").alias("_y"), F.month(w).cast("string").alias("_m"),
