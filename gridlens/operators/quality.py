@@ -13,7 +13,6 @@ from gridlens.functions import clock
 from gridlens.functions.numeric import count_when
 from gridlens.functions.ordering import with_previous
 from gridlens.operators import mix as mix_ops
-from gridlens.operators import staging
 from gridlens.settings import DEFAULT, Settings
 
 
@@ -108,36 +107,51 @@ def dq_interval_length(parsed_lines: DataFrame, minutes: int = 15) -> DataFrame:
     ).where(F.col("length_minutes").isNull() | (F.col("length_minutes") != minutes))
 
 
-NOT_NULL_RULES = [
-    # (model, columns) pairs of the declared not-null rules.
-    ("raw_generation", ["timestamp_utc", "energy_type", "value_mwh"]),
-    ("raw_consumption", ["timestamp_utc", "grid_load"]),
-    ("raw_prices", ["timestamp_utc", "price_eur_mwh"]),
-    ("stg_generation", ["timestamp_utc", "energy_type", "generation_mwh"]),
-    ("stg_consumption", ["timestamp_utc"]),
-    ("stg_prices", ["timestamp_utc"]),
-    ("mart_energy_mix", ["timestamp_utc", "energy_type", "generation_mwh"]),
-]
 UNIQUE_RULES = [("stg_generation", ["area", "timestamp_utc", "energy_type"])]
 
 
 def dq_constraints(gen: DataFrame, load: DataFrame, prices: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Violations of the declared not-null and uniqueness rules on raw, staging and mix tables."""
-    tables = {
-        "raw_generation": gen, "raw_consumption": load, "raw_prices": prices,
-        "stg_generation": staging.stg_generation(gen, settings),
-        "stg_consumption": staging.stg_consumption(load, settings),
-        "stg_prices": staging.stg_prices(prices, settings),
-        "mart_energy_mix": mix_ops.energy_mix(gen, load, prices, settings),
-    }
+    """Violations of the declared not-null and uniqueness rules on raw, staging and mix tables.
+
+    A staging table is its raw table restricted to rows with a main value, so one
+    pass over each raw table counts the rules of both layers.
+    """
+    staged = {"gen": F.col("value_mwh").isNotNull(), "load": F.col("grid_load").isNotNull(),
+              "price": F.col("price_eur_mwh").isNotNull()}
+    # (model, raw table, staged only, rule column, column in the raw table)
+    plan = [
+        ("raw_generation", "gen", False, "timestamp_utc", "timestamp_utc"),
+        ("raw_generation", "gen", False, "energy_type", "energy_type"),
+        ("raw_generation", "gen", False, "value_mwh", "value_mwh"),
+        ("stg_generation", "gen", True, "timestamp_utc", "timestamp_utc"),
+        ("stg_generation", "gen", True, "energy_type", "energy_type"),
+        ("stg_generation", "gen", True, "generation_mwh", "value_mwh"),
+        ("raw_consumption", "load", False, "timestamp_utc", "timestamp_utc"),
+        ("raw_consumption", "load", False, "grid_load", "grid_load"),
+        ("stg_consumption", "load", True, "timestamp_utc", "timestamp_utc"),
+        ("raw_prices", "price", False, "timestamp_utc", "timestamp_utc"),
+        ("raw_prices", "price", False, "price_eur_mwh", "price_eur_mwh"),
+        ("stg_prices", "price", True, "timestamp_utc", "timestamp_utc"),
+    ]
+    frames = {"gen": gen, "load": load, "price": prices}
     out = None
-    for model, cols in NOT_NULL_RULES:
-        agg = tables[model].agg(*[count_when(F.col(c).isNull()).alias(c) for c in cols])
-        rows = _rows(agg, [F.struct(F.lit(model).alias("model"), F.lit("not_null").alias("rule"),
-                                    F.lit(c).alias("columns"), F.col(c).alias("violations")) for c in cols])
+    for table, df in frames.items():
+        rules = [r for r in plan if r[1] == table]
+        aggs = [count_when((staged[table] if only else F.lit(True)) & F.col(raw).isNull()).alias(f"_{i}")
+                for i, (_, _, only, _, raw) in enumerate(rules)]
+        rows = _rows(df.agg(*aggs), [
+            F.struct(F.lit(model).alias("model"), F.lit("not_null").alias("rule"), F.lit(col).alias("columns"),
+                     F.col(f"_{i}").alias("violations"))
+            for i, (model, _, _, col, _) in enumerate(rules)])
         out = rows if out is None else out.unionByName(rows)
+    mix_cols = ["timestamp_utc", "energy_type", "generation_mwh"]
+    m = mix_ops.energy_mix(gen, load, prices, settings).agg(
+        *[count_when(F.col(c).isNull()).alias(c) for c in mix_cols])
+    out = out.unionByName(_rows(m, [
+        F.struct(F.lit("mart_energy_mix").alias("model"), F.lit("not_null").alias("rule"), F.lit(c).alias("columns"),
+                 F.col(c).alias("violations")) for c in mix_cols]))
     for model, key in UNIQUE_RULES:
-        dup = tables[model].groupBy(*key).count().agg(count_when(F.col("count") > 1).alias("violations"))
+        dup = gen.where(staged["gen"]).groupBy(*key).count().agg(count_when(F.col("count") > 1).alias("violations"))
         out = out.unionByName(dup.select(F.lit(model).alias("model"), F.lit("unique").alias("rule"),
                                          F.lit(",".join(key)).alias("columns"), "violations"))
     return out
