@@ -188,6 +188,11 @@ def backfill_landed_chunks(spark: SparkSession, folder: str, start=None, end=Non
     root = root or fresh_dir(spark, "bronze")
     readings = chunks.landed_readings(index, payloads, catalog, start, end)
     bronze.write_bronze(spark, readings, root)
+    # Undecodable bodies are skipped; their count per series is kept beside the store
+    # ("_" folders are not read as store data).
+    selected = payloads.join(chunks.select_chunks(index, start, end), chunks.CHUNK_KEY, "left_semi")
+    chunks.undecodable_chunks(chunks.latest_copies(selected)).write.mode("overwrite").parquet(
+        f"{root}/_undecodable")
     lo_ts = dt.datetime.fromtimestamp(chunks.epoch_ms(start) / 1000, dt.timezone.utc)
     hi_ts = dt.datetime.fromtimestamp(chunks.epoch_ms(end) / 1000, dt.timezone.utc)
     return bronze.read_bronze(spark, root).where(F.col("datetime").between(F.lit(lo_ts), F.lit(hi_ts))) \
@@ -205,8 +210,12 @@ def load_generation_year(spark: SparkSession, folder: str, year: int | None = No
     readings, payloads = _all_readings(spark, folder)
     year = year or first_landed_year(payloads)
     rows = warehouse.generation_rows(readings, tables.catalog(spark, folder))
-    return warehouse.load_year(spark, rows, table or fresh_dir(spark, "raw_generation"), year) \
-        .select(*warehouse.GENERATION_COLUMNS)
+    table = table or fresh_dir(spark, "raw_generation")
+    loaded = warehouse.load_year(spark, rows, table, year)
+    # Types without a reading that year (nuclear after its exit, say) are accepted and reported.
+    warehouse.missing_generation_types(loaded, year).write.mode("overwrite").parquet(
+        f"{table}/_missing_types/year={year}")
+    return loaded.select(*warehouse.GENERATION_COLUMNS)
 
 
 def missing_generation_types(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:

@@ -147,3 +147,30 @@ def test_csv_round_trip_is_exact(spark, folder):
     snapshot = spark.createDataFrame(wide.collect(), wide.schema)
     back = jobs.api_series_csv_roundtrip(spark, folder)
     same_rows(back, snapshot, ["area", "timestamp_utc"], abs_tol=0.0)
+
+
+def test_backfill_counts_undecodable_bodies(spark, sf001):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "bronze")
+    notebook_jobs.backfill_landed_chunks(spark, sf001, root=root)
+    counted = spark.read.parquet(f"{root}/_undecodable").agg(F.sum("undecodable")).first()[0]
+    payloads = tables.chunk_payloads(spark, sf001)
+    bad = chunks.latest_copies(payloads).where(chunks.undecodable(F.col("body"))).count()
+    assert counted == bad
+
+
+def test_year_load_reports_missing_types(spark, sf001):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "raw")
+    loaded = notebook_jobs.load_generation_year(spark, sf001, table=table)
+    present = {r.energy_type for r in loaded.select("energy_type").distinct().collect()}
+    missing = {r.energy_type for r in spark.read.parquet(f"{table}/_missing_types").collect()}
+    assert present.isdisjoint(missing) and len(present | missing) == len(tables.GENERATION_TYPES)
+
+
+def test_full_build_writes_every_model(spark, sf001):
+    from gridlens.plans.build import build_all_models
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "models")
+    counts = {r.model: r.rows for r in build_all_models(spark, sf001, root=root).collect()}
+    assert counts["fct_energy_balance"] == jobs.energy_balance(spark, sf001).count()
+    assert counts["rpt_daily_summary"] == jobs.daily_summary(spark, sf001).count()
+    assert counts["mart_energy_mix"] == jobs.energy_mix(spark, sf001).count()
+    assert len(counts) == 25
