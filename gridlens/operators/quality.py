@@ -53,6 +53,18 @@ def quality_check_year(gen: DataFrame, load: DataFrame, prices: DataFrame, year:
                                                   F.col("row_count") / F.col("distinct_types")))
 
 
+class ConstraintViolated(ValueError):
+    """A declared not-null rule does not hold on a written table."""
+
+
+def require_not_null(df: DataFrame, columns: list[str], model: str) -> None:
+    """Fail when any of ``columns`` holds a NULL; one aggregation over the table."""
+    counts = df.agg(*[count_when(F.col(c).isNull()).alias(c) for c in columns]).first().asDict()
+    bad = {c: n for c, n in counts.items() if n}
+    if bad:
+        raise ConstraintViolated(f"{model}: NULL values in {bad}")
+
+
 def dq_completeness(gen: DataFrame, year: int, energy_type: str = "biomass") -> DataFrame:
     """Rows, distinct timestamps and missing slots of one generation type in one UTC year."""
     slots = ((dt.date(year + 1, 1, 1) - dt.date(year, 1, 1)).days * 24 * 60) // DEFAULT.slot_minutes

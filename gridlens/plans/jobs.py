@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import balance, dedupe, mix, period_reports, reports
+from gridlens.operators import quality as _quality
 from gridlens.operators import staging as _staging
 from gridlens.operators import wide as _wide
 from gridlens.plans import writes as _writes
@@ -171,17 +172,23 @@ def build_staging_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Write the staging generation table partitioned by UTC year and month, sorted by type and time."""
     gen, _, _, _ = _inputs(spark, folder)
     stg = _staging.stg_generation(gen)
-    return _written(spark, stg, "stg_generation", ["year", "month"], ["energy_type", "timestamp_utc"])
+    out = _written(spark, stg, "stg_generation", ["year", "month"], ["energy_type", "timestamp_utc"])
+    _quality.require_not_null(out, ["timestamp_utc", "energy_type", "generation_mwh"], "stg_generation")
+    return out
 
 
 def build_staging_consumption(spark: SparkSession, folder: str) -> DataFrame:
     _, load, _, _ = _inputs(spark, folder)
-    return _written(spark, _staging.stg_consumption(load), "stg_consumption", ["year", "month"], ["timestamp_utc"])
+    out = _written(spark, _staging.stg_consumption(load), "stg_consumption", ["year", "month"], ["timestamp_utc"])
+    _quality.require_not_null(out, ["timestamp_utc"], "stg_consumption")
+    return out
 
 
 def build_staging_prices(spark: SparkSession, folder: str) -> DataFrame:
     _, _, price, _ = _inputs(spark, folder)
-    return _written(spark, _staging.stg_prices(price), "stg_prices", ["year", "month"], ["timestamp_utc"])
+    out = _written(spark, _staging.stg_prices(price), "stg_prices", ["year", "month"], ["timestamp_utc"])
+    _quality.require_not_null(out, ["timestamp_utc"], "stg_prices")
+    return out
 
 
 def build_energy_balance(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,3 +179,11 @@ def test_green_streaks_break_at_gaps_and_at_the_merged_autumn_hour(spark, catalo
         (dt.date(2023, 10, 29), 2, dt.date(2023, 10, 29), 2, 1),
         (dt.date(2023, 10, 29), 3, dt.date(2023, 10, 29), 3, 1),
     ]
+
+
+def test_not_null_rule_fails_on_nulls(spark):
+    from gridlens.operators import quality
+    df = spark.createDataFrame([(None, "biomass"), (ts(2024, 1, 1), "biomass")], "timestamp_utc TIMESTAMP, energy_type STRING")
+    quality.require_not_null(df, ["energy_type"], "t")
+    with pytest.raises(quality.ConstraintViolated):
+        quality.require_not_null(df, ["timestamp_utc", "energy_type"], "t")
