@@ -71,6 +71,11 @@ def partition_predicate(touched: DataFrame, partition_by: list[str]):
     rows = touched.select(*partition_by).distinct().collect()
     if not rows:
         return F.lit(False)
+    if len(partition_by) == 1:
+        c = partition_by[0]
+        values = [r[c] for r in rows if r[c] is not None]
+        pred = F.col(c).isin(values) if values else F.lit(False)
+        return pred | F.col(c).isNull() if len(values) < len(rows) else pred
     pred = None
     for r in rows:
         term = None
