@@ -9,9 +9,6 @@ Replacing partitions is not atomic: allow one writer per table.
 
 from __future__ import annotations
 
-import os
-import shutil
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
