@@ -136,6 +136,11 @@ def price_from_residual_load(fact: DataFrame, cutoff=None) -> DataFrame:
     Dates before the cutoff train the model, later dates are predicted; the split
     is by date, never by random row.
     """
+    return train_price_model(fact, cutoff)[0]
+
+
+def train_price_model(fact: DataFrame, cutoff=None) -> tuple[DataFrame, DataFrame]:
+    """(held-out predictions, fitted parameters per area and hour) of the residual-load price model."""
     from gridlens.session import shared_dir
 
     shared_dir(fact.sparkSession)
@@ -151,9 +156,11 @@ def price_from_residual_load(fact: DataFrame, cutoff=None) -> DataFrame:
     overall = train.groupBy("area").agg(F.avg("y").alias("_area_mean"))
     out = test.join(model, ["area", "hour_berlin"], "left").join(overall, "area", "left")
     fallback = F.coalesce(F.col("baseline"), F.col("_area_mean"))
-    return out.select("area", "date", "hour_berlin", F.col("y").alias("actual"),
-                      F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), fallback).alias("predicted"),
-                      fallback.alias("baseline"))
+    predictions = out.select(
+        "area", "date", "hour_berlin", F.col("y").alias("actual"),
+        F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), fallback).alias("predicted"),
+        fallback.alias("baseline"))
+    return predictions, model.withColumn("cutoff", cut)
 
 
 def price_model_error(predictions: DataFrame) -> DataFrame:

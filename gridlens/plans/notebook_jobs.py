@@ -346,4 +346,11 @@ def approx_residual_duration(spark, folder):
 
 
 def price_from_residual_load_model(spark, folder, cutoff=None):
-    return trends.price_from_residual_load(jobs.energy_balance(spark, folder), cutoff)
+    """Held-out price predictions; the fitted parameters and the test error are recorded below the shared folder."""
+    predictions, model = trends.train_price_model(jobs.energy_balance(spark, folder), cutoff)
+    run = fresh_dir(spark, "price-model")
+    model.write.mode("overwrite").parquet(f"{run}/parameters")
+    write_table(predictions, f"{run}/predictions")
+    stored = spark.read.parquet(f"{run}/predictions")
+    trends.price_model_error(stored).write.mode("overwrite").parquet(f"{run}/test_error")
+    return stored
