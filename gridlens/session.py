@@ -55,6 +55,10 @@ def ship_code(spark: SparkSession) -> None:
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = fresh_dir(spark, "pyfiles")
+    if "://" in target:
+        # The archive is built where this code runs and handed to Spark, which serves it
+        # to every executor; an object-store folder cannot be written with local file calls.
+        target = tempfile.mkdtemp(prefix="gridlens-pyfiles-")
     os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(os.path.join(target, "gridlens"), "zip", os.path.dirname(pkg_dir), "gridlens")
     spark.sparkContext.addPyFile(archive)
