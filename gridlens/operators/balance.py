@@ -148,11 +148,11 @@ def _compat_by_hour(df: DataFrame, settings: Settings) -> DataFrame:
 
 def energy_balance_compat(gen: DataFrame, load: DataFrame, prices: DataFrame, catalog: DataFrame,
                           settings: Settings = DEFAULT) -> DataFrame:
-    """The hourly fact with the warehouse's original arithmetic.
+    """The hourly fact in the legacy arithmetic.
 
     No deduplication (every delivered row counts), local time shifted twice by
     the zone offset, and the hourly load averaged instead of summed.  Kept to
-    reproduce published headline numbers; use ``energy_balance`` otherwise.
+    reproduce headline numbers computed that way; use ``energy_balance`` otherwise.
     """
     g = _compat_by_hour(gen.select("area", "timestamp_utc", "energy_type", "value_mwh")
                         .where(F.col("value_mwh").isNotNull()), settings)

@@ -119,7 +119,7 @@ def record_day_mix(m: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 def theoretical_export(m: DataFrame, divisor: float = 1.0, settings: Settings = DEFAULT) -> DataFrame:
     """Energy by which six main sources exceeded grid load on each area's record day.
 
-    Values are already MWh per slot; ``divisor=4`` reproduces the published
+    Values are already MWh per slot; ``divisor=4`` reproduces the legacy
     figure, which divided by four once more.
     """
     day = record_day_mix(m, settings).withColumn("record_date", clock.utc_date(F.col("timestamp_utc")))

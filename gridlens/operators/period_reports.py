@@ -66,7 +66,7 @@ def top_greenest_days(fact: DataFrame, k: int = 10, settings: Settings = DEFAULT
                       hours_divisor: float | None = None) -> DataFrame:
     """The k local dates per area with the most green hours in the period.
 
-    ``hours_divisor=4`` reproduces the published report, which divided hourly
+    ``hours_divisor=4`` reproduces the legacy report, which divided hourly
     counts by four as if they were quarter-hours (the count becomes a decimal).
     """
     days = _day_figures(in_period(fact, settings))
@@ -186,7 +186,7 @@ def residual_load_summary(fact: DataFrame, settings: Settings = DEFAULT,
                           hours_divisor: float | None = None) -> DataFrame:
     """One row per area: green hours over the period, their share and days with any green hour.
 
-    ``hours_divisor=4`` reproduces the published figure of green hours per day
+    ``hours_divisor=4`` reproduces the legacy figure of green hours per day
     divided by four.
     """
     agg = in_period(fact, settings).groupBy("area").agg(

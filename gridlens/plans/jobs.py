@@ -33,7 +33,7 @@ def energy_balance(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 
 
 def energy_balance_compat(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Hourly fact with the warehouse's original arithmetic (see ``balance.energy_balance_compat``)."""
+    """Hourly fact with the legacy arithmetic (see ``balance.energy_balance_compat``)."""
     gen, load, price, cat = _inputs(spark, folder)
     return balance.energy_balance_compat(gen, load, price, cat, settings)
 
@@ -105,7 +105,7 @@ def top_greenest_days(spark: SparkSession, folder: str, k: int = 10, settings: S
 
 def top_greenest_days_compat(spark: SparkSession, folder: str, k: int = 10,
                              settings: Settings = DEFAULT) -> DataFrame:
-    """Top greenest days as published: compat fact and green hours divided by four."""
+    """Top greenest days in the legacy arithmetic: compat fact and green hours divided by four."""
     return period_reports.top_greenest_days(energy_balance_compat(spark, folder, settings), k, settings,
                                             hours_divisor=4)
 
@@ -144,7 +144,7 @@ def residual_load_summary(spark: SparkSession, folder: str, settings: Settings =
 
 
 def residual_load_summary_compat(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Residual-load summary as published: compat fact, green hours per day divided by four."""
+    """Residual-load summary in the legacy arithmetic: compat fact, green hours per day divided by four."""
     return period_reports.residual_load_summary(energy_balance_compat(spark, folder, settings), settings,
                                                 hours_divisor=4)
 

@@ -67,7 +67,7 @@ def theoretical_export(spark, folder):
 
 
 def theoretical_export_compat(spark, folder):
-    """Theoretical export as published, with the extra division by four."""
+    """Theoretical export in the legacy arithmetic, with the extra division by four."""
     return market.theoretical_export(_reused_market_frame(spark, folder), divisor=4.0)
 
 
