@@ -12,11 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, decontamination, language, lines, simhash
+from gridlens.llm import bpe, decontamination, hosts, language, lines, main_text, passages, personal_data, simhash, vectors
+from gridlens.llm.labelled_pages import LABELLED_PAGES
 
 #: The byte-level vocabulary file below the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
 
+#: Verdicts for parts of the web that are settled by hand: host, subdomains included, and start of the path.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Words in an address that mark a page as unwanted.
+UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
+
+#: Texts with a digit that the personal-data model learns from, by hash of their id, and the longest one drawn.
+PERSONAL_DATA_SAMPLE, PERSONAL_DATA_LONGEST = 500, 20_000
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -85,3 +94,45 @@ def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("kept.n_dropped").cast("long").alias("n_dropped"),
         F.sha2("kept.text", 256).alias("kept_sha256"),
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked at a cosine of 0.98 or more within their label; the smallest id of a group is kept."""
+    found = vectors.near_duplicates(_table(spark, folder, "embeddings"), similarity=0.98)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page by rule, else by its host's share of pages with unwanted words in the address."""
+    pages = _table(spark, folder, "pages")
+    address = F.concat(hosts.host(F.col("url")), hosts.path(F.col("url")))
+    outcome = F.when(address != "", address.rlike(r"(^|[^a-z])(" + "|".join(UNWANTED_WORDS) + r")([^a-z]|$)"))
+    return hosts.judge(pages, URL_RULES, outcome)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    found = main_text.extract(pages, main_text.train(LABELLED_PAGES))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses, IP addresses, cards and phone numbers in each document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    digits = docs.where(F.col("text").rlike("[0-9]") & (F.length("text") <= PERSONAL_DATA_LONGEST))
+    sample = digits.orderBy(F.xxhash64("doc_id"), "text").limit(PERSONAL_DATA_SAMPLE).collect()
+    found = personal_data.personal_data(docs, personal_data.train([row["text"] for row in sample]))
+    base = F.filter("personal_data", lambda x: ~x["added"])
+    kinds = F.transform(base, lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(base), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("personal_data")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with passages of 50 words or more that stand in other documents too."""
+    found = passages.repeated_passages(_table(spark, folder, "documents"))
+    words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", words.alias("n_repeated"), "passages", "others")
