@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gridlens.session import shared_dir, ship_code
+from gridlens.llm.workers import prepare_workers
+from gridlens.session import shared_dir
 
 #: Words of a minimiser, positions it is chosen from, and words compared on each side of it.
 GRAM = 25
@@ -145,12 +146,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns ``id_col``, the ``passages`` (``start`` and ``end`` word) and ``others``: for each stretch a document that shares it.
     """
     shared_dir(docs.sparkSession)
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
     kept = texts.mapInArrow(_cut, "key binary, id long, at int")
-    found = kept.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(_compare, _MATCH_DDL).checkpoint()
+    found = kept.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_compare, _MATCH_DDL).checkpoint()
     # A few rows for each partition, whatever the input.
-    ends = found.where("key is not null").select("key", "id", "at").coalesce(1).sortWithinPartitions("key").mapInArrow(_compare, _MATCH_DDL)
+    ends = found.where("key is not null").select("key", "id", "at").coalesce(1).sortWithinPartitions("key", "id").mapInArrow(_compare, _MATCH_DDL)
     found = found.union(ends).where("start is not null").select("id", "start", "end", "other")
     order = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
