@@ -15,7 +15,6 @@ from __future__ import annotations
 import heapq
 import json
 from array import array
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,12 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.session import ship_code
+from gridlens.llm.workers import prepare_workers
 
 #: How byte-level vocabularies split text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words remembered per Python worker, and the longest one worth remembering.
-MEMO_WORDS, MEMO_CHARS = 400_000, 48
+MEMO_WORDS, MEMO_CHARS = 1_000_000, 48
 
 
 def byte_symbols() -> dict[str, int]:
@@ -39,13 +38,13 @@ def byte_symbols() -> dict[str, int]:
 
 
 class _Memo(dict):
-    """Token ids by word, filled on demand and emptied when full."""
+    """Token ids by word as the bytes of 32-bit integers, filled on demand and emptied when full."""
 
     def __init__(self, encode):
         self.encode = encode
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.encode(word.encode())
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.encode(word.encode())).tobytes()
         if len(word) <= MEMO_CHARS:
             if len(self) >= MEMO_WORDS:
                 self.clear()
@@ -63,7 +62,9 @@ class ByteBPE:
                         if all(c in symbols for c in token)}
         self.bytes = [vocab[c] for c, _ in sorted(symbols.items(), key=lambda x: x[1])]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        #: By rank: left symbol, right symbol and what they become; and the rank by pair.
+        self.merged = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
+        self.ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(self.merged)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings |= {i: s.encode() for s, i in self.special.items()}
 
@@ -75,24 +76,30 @@ class ByteBPE:
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
 
-    def merge(self, word: bytes) -> tuple[int, ...]:
+    def merge(self, word: bytes) -> list[int]:
         """Token ids of one word."""
-        ids, n, merges = [self.bytes[b] for b in word], len(word), self.merges
+        ids, n, rank_of, merged = [self.bytes[b] for b in word], len(word), self.ranks.get, self.merged
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue = [(*merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        # An entry is the rank, then the position of the left symbol, in one integer.
+        queue = [rank << 32 | i for i in range(n - 1) if (rank := rank_of(ids[i] << 32 | ids[i + 1])) is not None]
         heapq.heapify(queue)
         while queue:
-            _, new, i, left, right = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            i = entry & 0xFFFFFFFF
+            left, right, new = merged[entry >> 32]
             j = after[i]
             if ids[i] != left or j >= n or ids[j] != right:
                 continue  # stale: a better merge took one of the two symbols
-            ids[i], ids[j], after[i] = new, -1, after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            for k in (before[i], i):
-                if k >= 0 and after[k] < n and (pair := (ids[k], ids[after[k]])) in merges:
-                    heapq.heappush(queue, (*merges[pair], k, *pair))
-        return tuple(x for x in ids if x >= 0)
+            ids[i], ids[j] = new, -1
+            after[i] = k = after[j]
+            if k < n:
+                before[k] = i
+                if (rank := rank_of(new << 32 | ids[k])) is not None:
+                    heapq.heappush(queue, rank << 32 | i)
+            k = before[i]
+            if k >= 0 and (rank := rank_of(ids[k] << 32 | new)) is not None:
+                heapq.heappush(queue, rank << 32 | k)
+        return [x for x in ids if x >= 0]
 
     def encode(self, text: str) -> array:
         """Token ids of a text; the strings of special tokens in it become their ids."""
@@ -104,7 +111,7 @@ class ByteBPE:
             if k % 2:
                 ids.append(self.special[part])
             else:
-                ids.extend(chain.from_iterable(map(known, split(part))))
+                ids.frombytes(b"".join(map(known, split(part))))
         return ids
 
     def decode(self, ids) -> str:
@@ -116,7 +123,7 @@ class TextCodec:
 
     def __init__(self, spark: SparkSession, path: str):
         """``path``: the vocabulary's JSON file, where the Spark driver runs."""
-        ship_code(spark)
+        prepare_workers(spark)
         with open(path, encoding="utf-8") as f:
             shared = spark.sparkContext.broadcast(ByteBPE(f.read()))
 
@@ -131,7 +138,8 @@ class TextCodec:
             bpe = shared.value
             return pa.array([bpe.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in rows], pa.string())
 
-        self._encode = F.arrow_udf(encode, "array<int>")
+        # Declared so that Spark doesn't encode again for every use of the ids.
+        self._encode = F.arrow_udf(encode, "array<int>").asNondeterministic()
         self._decode = F.arrow_udf(decode, "string")
 
     def encode(self, text: Column | str) -> Column:

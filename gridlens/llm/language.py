@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.session import ship_code
+from gridlens.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -136,7 +136,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", into: str = "language") -> DataFrame:
     """``docs`` with a struct column ``into``: ``lang``, ``score`` and whether the score is ``accepted``."""
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
@@ -148,7 +148,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", into
             best.append(float(scores[k]))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(best, pa.float64())], ["lang", "score"])
 
-    found = F.arrow_udf(predict, "lang string, score double")(F.coalesce(F.col(text_col), F.lit("")))
+    # Declared so that Spark doesn't predict again for every use of the result.
+    predict = F.arrow_udf(predict, "lang string, score double").asNondeterministic()
+    found = predict(F.coalesce(F.col(text_col), F.lit("")))
     return docs.withColumn(into, found).withColumn(into, _verdict(F.col(into), F.col(text_col), model.threshold))
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from gridlens.session import fresh_dir, shared_dir, ship_code
+from gridlens.llm.workers import prepare_workers
+from gridlens.session import fresh_dir, shared_dir
 
 SPACE = b" \t\n\r\x0b\x0c"
 #: Filters beyond this size stay where they are; the exact table then decides on all long lines.
@@ -114,7 +115,7 @@ class LineIndex:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, min_chars: int = 40, min_docs: int = 5, shards: int = 64):
         shared_dir(spark)
-        ship_code(spark)
+        prepare_workers(spark)
         self.spark, self.folder = spark, folder or fresh_dir(spark, "lines")
         self.min_chars, self.min_docs, self.shards, self.batch = min_chars, min_docs, shards, 0
         while folder and self._exists("references", self.batch + 1):
@@ -194,15 +195,14 @@ class LineIndex:
         if size <= BROADCAST_BYTES:
             probe = self.spark.sparkContext.broadcast(Filters({r["shard"]: bytes(r["held"]) for r in filters.collect()}, self.shards))
         lines = self.lines(docs, id_col, text_col, probe).join(self.shared(), "key").where("id <> keeper")
-        drops = lines.groupBy("id").agg(F.collect_set("line").alias("drops")).select(F.col("id").alias("__id"), F.col("drops").alias("__drops"))
-        text = F.coalesce(F.col(text_col), F.lit(""))
-        kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda x, i: ~F.array_contains("__drops", i)), "\n")
-        drops = docs.join(drops, docs[id_col] == F.col("__id"), "left")
-        return drops.withColumn(into, F.struct(
-            F.when(F.col("__drops").isNull(), text).otherwise(kept).alias("text"),
-            (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).alias("n_lines"),
-            F.coalesce(F.size("__drops"), F.lit(0)).alias("n_dropped"),
-        )).drop("__id", "__drops")
+        drops = lines.groupBy("id").agg(F.collect_set("line").alias("drops"))
+        rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("drops", i)), "\n")
+        return rows.join(drops, "id", "left").select("row.*", F.struct(
+            F.when(F.col("drops").isNull(), F.col("text")).otherwise(kept).alias("text"),
+            (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).alias("n_lines"),
+            F.coalesce(F.size("drops"), F.lit(0)).alias("n_dropped"),
+        ).alias(into))
 
 
 def _update(keys: pa.Table, filters: pa.Table) -> pa.Table:

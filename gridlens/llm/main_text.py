@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.session import ship_code
+from gridlens.llm.workers import prepare_workers
 
 #: Elements inside a line of text; any other element is a block of its own.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small "
@@ -222,7 +222,7 @@ def train(pages: list[str], rounds: int = 400, rate: float = 0.3, decay: float =
 
 def extract(pages: DataFrame, model: TreeModel, html_col: str = "html", into: str = "main_text") -> DataFrame:
     """``pages`` with the main text of ``html_col`` in ``into``."""
-    ship_code(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def texts(sources: pa.Array) -> pa.Array:
         return pa.array([model.main_text(x.as_py() or "") for x in sources], pa.string())

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.session import ship_code
+from gridlens.llm.workers import prepare_workers
 
 KINDS = ("email", "ip", "card", "phone")
 _MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -168,7 +168,7 @@ def train(texts: list[str], rounds: int = 40, rate: float = 0.5, hidden: float =
         alone = counts.sum(axis=1)
         tables.append(np.log(counts * counts.sum() / np.outer(alone, alone)))
     # Equal things have equal labels; a neighbour says little.
-    model = SkipChain(np.zeros((SHAPES, STATES)), 0.2 * tables[0], np.maximum(tables[1], np.where(np.eye(STATES, dtype=bool), 2.0, -2.0)), evidence)
+    model = SkipChain(np.zeros((SHAPES, STATES)), 0.2 * tables[0], np.maximum(tables[1], np.where(np.eye(STATES, dtype=bool), 3.0, -3.0)), evidence)
     n = sum(len(d.spans) for d in docs) or 1
     for _ in range(rounds):
         step = np.zeros_like(model.shapes)
@@ -199,7 +199,7 @@ def find(text: str, model: SkipChain, sure: float = 0.95) -> tuple[list[Span], l
 
 def personal_data(docs: DataFrame, model: SkipChain, text_col: str = "text", into: str = "personal_data") -> DataFrame:
     """``docs`` with an array ``into`` of ``start``, ``kind`` (number in ``KINDS``), ``end`` and whether the model ``added`` it."""
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kind = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("added", pa.bool_())])
 
     def spans(texts: pa.Array) -> pa.Array:

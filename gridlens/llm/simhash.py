@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gridlens.llm.components import connected_components
-from gridlens.session import shared_dir, ship_code
+from gridlens.llm.workers import prepare_workers
+from gridlens.session import shared_dir
 
 SEED = 42
 #: Children of an index node, and the most entries compared with each other at once across partitions.
@@ -134,7 +135,7 @@ def linked_fingerprints(codes: DataFrame, distance: int) -> DataFrame:
     """
     spark = codes.sparkSession
     shared_dir(spark)
-    ship_code(spark)
+    prepare_workers(spark)
     starts = [64 * i // (distance + 1) for i in range(distance + 1)]
     widths = [b - a for a, b in zip(starts, [*starts[1:], 64])]
 
@@ -199,7 +200,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     distance: int = 2) -> DataFrame:
     """``id_col``, its ``fingerprint`` and ``component``, the smallest id reachable over links of ``distance`` bits."""
     shared_dir(docs.sparkSession)
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     marked = docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), width).alias("code")).checkpoint()
     codes = marked.groupBy("code").agg(F.min("id").alias("id")).where("id is not null").checkpoint()
     groups = connected_components(linked_fingerprints(codes, distance))

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import connected_components
-from gridlens.session import shared_dir, ship_code
+from gridlens.llm.workers import prepare_workers
+from gridlens.session import shared_dir
 
 #: Vectors that the codebooks learn from, vectors a cell should hold, and vectors of a cell in one block.
 SAMPLE, CELL, BLOCK = 20_000, 512, 2048
@@ -123,7 +124,7 @@ def near_duplicates(table: DataFrame, similarity: float = 0.98, id_col: str = "v
     """``id_col``, its number of direct links ``n_links``, and ``component``, the smallest id it reaches."""
     spark = table.sparkSession
     shared_dir(spark)
-    ship_code(spark)
+    prepare_workers(spark)
     every = table.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
