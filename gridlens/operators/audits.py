@@ -19,11 +19,11 @@ def late_arrival_report(tables: dict[str, DataFrame], lag_hours: int = 48, setti
     for name, df in tables.items():
         day = F.to_date(clock.wall_time(F.col("timestamp_utc"), settings.zone))
         day_end = clock.instant_of_wall(F.date_add(day, 1).cast("timestamp_ntz"), settings.zone)
-        delay = F.unix_seconds("loaded_at") - F.unix_seconds(day_end)
+        delay = F.unix_micros("loaded_at") - F.unix_micros(day_end)
         agg = df.select("area", "date", delay.alias("_delay")).groupBy("area", "date").agg(
-            count_when(F.col("_delay") > lag_hours * 3600).alias("late_rows"),
+            count_when(F.col("_delay") > lag_hours * 3_600_000_000).alias("late_rows"),
             F.count(F.lit(1)).cast("bigint").alias("total_rows"),
-            F.floor(F.max("_delay") / 3600).cast("bigint").alias("max_delay_hours"),
+            F.floor(F.max("_delay") / 3_600_000_000).cast("bigint").alias("max_delay_hours"),
         ).where(F.col("late_rows") > 0).select(F.lit(name).alias("table_name"), "*")
         out = agg if out is None else out.unionByName(agg)
     return out

@@ -11,7 +11,6 @@ prices, so the whole frame costs one shuffle.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -249,24 +248,13 @@ def price_box_stats(m: DataFrame) -> DataFrame:
 def share_price_sample(m: DataFrame, n: int = 8000, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of exactly min(n, complete rows) complete (re_share, price) rows.
 
-    Rows are ranked by a seeded 64-bit hash of their key: a random permutation
-    that does not depend on partitioning.  Since the hash is uniform, a cut-off
-    that keeps a little more than n rows is known in advance; only those
-    candidates take part in the final top-n, so no task ever holds more than
-    about n rows, however large the input.
+    The rows with the smallest seeded 64-bit hashes of their keys: a random
+    choice that does not depend on partitioning.  Every task keeps at most n rows.
     """
     complete = m.where(F.col("re_share").isNotNull() & F.col("price_eur_mwh").isNotNull())
     h = F.xxhash64(F.lit(seed), F.col("area"), F.col("timestamp_utc"))
-    out = ["area", "timestamp_utc", "re_share", "price_eur_mwh", _surplus_label().alias("surplus_label")]
-    total = complete.count()
-    if total <= n:
-        return complete.select(*out)
-    keep = min(1.0, (n + 6 * math.sqrt(n) + 100) / total)
-    cutoff = int(-(2 ** 63) + keep * (2 ** 64 - 1))
-    candidates = complete.where(h <= F.lit(cutoff)) if keep < 1.0 else complete
-    if keep < 1.0 and candidates.count() < n:
-        candidates = complete
-    return candidates.orderBy(h, "area", "timestamp_utc").limit(n).select(*out)
+    return complete.orderBy(h, "area", "timestamp_utc").limit(n).select(
+        "area", "timestamp_utc", "re_share", "price_eur_mwh", _surplus_label().alias("surplus_label"))
 
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -330,4 +318,4 @@ def event_mix_shift(clean: DataFrame,
     means = rows.groupBy("area", "phase", "energy_type").agg(F.avg("value").alias("mean_mwh"))
     total = F.sum("mean_mwh").over(Window.partitionBy("area", "phase"))
     return means.select("area", "phase", "energy_type", "mean_mwh",
-                        F.when(F.col("mean_mwh").isNotNull(), F.col("mean_mwh") / total).alias("share"))
+                        F.try_divide(F.col("mean_mwh"), total).alias("share"))

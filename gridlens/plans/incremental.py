@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gridlens.functions import clock
 from gridlens.operators import balance, mix
 from gridlens.plans.writes import _remove_own, partition_predicate, replace_partitions, table_exists, write_table
-from gridlens.session import fresh_dir
+from gridlens.session import fresh_dir, shared_dir
 from gridlens.settings import DEFAULT, Settings
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -29,10 +29,10 @@ def _types(df: DataFrame) -> dict[str, str]:
 
 
 def _replace_via_staging(spark: SparkSession, content: DataFrame, target: str, partition_by: list[str],
-                         sort_by: list[str]) -> None:
+                         sort_by: list[str], touched: DataFrame) -> None:
     staging = fresh_dir(spark, "upsert-staging")
     content.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.parquet(staging), target, partition_by, sort_by)
+    replace_partitions(spark.read.parquet(staging), target, partition_by, sort_by, touched)
     _remove_own(spark, staging)
 
 
@@ -65,7 +65,7 @@ def upsert_energy_mix(spark: SparkSession, gen: DataFrame, load: DataFrame, pric
         recent.where(F.col("timestamp_utc") >= F.lit(h)).select("berlin_date"))
     kept = current.where(partition_predicate(touched, ["berlin_date"])).where(F.col("timestamp_utc") < F.lit(h))
     content = kept.select(*fresh.columns).unionByName(new)
-    _replace_via_staging(spark, content, target, ["berlin_date"], ["energy_type", "area", "timestamp_utc"])
+    _replace_via_staging(spark, content, target, ["berlin_date"], ["energy_type", "area", "timestamp_utc"], touched)
     _write_mark(spark, target, "_high_water_mark", read_mix(spark, target).where(since).agg(F.max("timestamp_utc")))
 
 
@@ -81,6 +81,10 @@ def _read_mark(spark: SparkSession, target: str, name: str):
     return spark.read.parquet(path).first()[0]
 
 
+def _midnight(day: dt.date, days: int) -> dt.datetime:
+    return dt.datetime.combine(day + dt.timedelta(days=days), dt.time(), dt.timezone.utc)
+
+
 def _watermark_path(target: str) -> str:
     # Files starting with "_" are ignored by Parquet readers of the table itself.
     return f"{target.rstrip('/')}/_watermark"
@@ -102,24 +106,35 @@ def upsert_energy_balance(spark: SparkSession, gen: DataFrame, load: DataFrame,
     the slot; touched dates are recomputed over all input rows, so after any
     sequence of runs the table equals a full build over the inputs.
     """
+    shared_dir(spark)
     w = read_watermark(spark, target)
-    fresh = balance.energy_balance(gen, load, prices, catalog, settings)
     new_mark = gen.select("loaded_at").union(load.select("loaded_at")).union(prices.select("loaded_at")) \
         .agg(F.max("loaded_at")).first()[0]
     if w is None or not table_exists(spark, target):
-        write_table(fresh, target, ["date"], ["area", "hour_berlin"])
+        write_table(balance.energy_balance(gen, load, prices, catalog, settings), target, ["date"], ["area", "hour_berlin"])
     else:
         def touched_of(df):
             return df.where(F.col("loaded_at") > F.lit(w)).select(
                 "area", clock.local_date(F.col("timestamp_utc"), settings.zone).alias("date"))
 
-        touched = touched_of(gen).union(touched_of(load)).union(touched_of(prices)).distinct()
+        touched = touched_of(gen).union(touched_of(load)).union(touched_of(prices)).distinct().checkpoint()
+        first, last = touched.agg(F.min("date"), F.max("date")).first()
+
+        def of_touched(df):
+            """Rows of the touched dates; the time range, a day wider than they are, reaches the scan."""
+            if first is None:
+                return df.limit(0)
+            near = df.where(F.col("timestamp_utc").between(F.lit(_midnight(first, -1)), F.lit(_midnight(last, 2))))
+            day = clock.local_date(F.col("timestamp_utc"), settings.zone)
+            keys = touched.select(F.col("area").alias("_area"), F.col("date").alias("_date"))
+            return near.join(keys, (F.col("area") == F.col("_area")) & (day == F.col("_date")), "left_semi")
+
         # Touched dates are bounded by the calendar; a literal predicate prunes the target's partitions.
         current = spark.read.parquet(target).where(partition_predicate(touched, ["date"])).select(
             *balance.FACT_COLUMNS)
         kept = current.join(touched, ["area", "date"], "left_anti")
-        new = fresh.join(touched, ["area", "date"], "left_semi")
-        _replace_via_staging(spark, kept.unionByName(new), target, ["date"], ["area", "hour_berlin"])
+        new = balance.energy_balance(of_touched(gen), of_touched(load), of_touched(prices), catalog, settings)
+        _replace_via_staging(spark, kept.unionByName(new), target, ["date"], ["area", "hour_berlin"], touched)
     if new_mark is not None:
         spark.createDataFrame([(new_mark,)], "loaded_at timestamp").write.mode("overwrite") \
             .parquet(_watermark_path(target))

@@ -47,11 +47,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
-    """Overwrite only the partitions that ``df`` has rows for; others stay as they are."""
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None,
+                       touched: DataFrame | None = None) -> None:
+    """Overwrite the partitions that ``df`` has rows for, and empty those of ``touched`` that it has none for.
+
+    ``touched`` holds partition values; all other partitions stay as they are.
+    """
+    emptied = []
+    if touched is not None and table_exists(df.sparkSession, path):
+        filled = df.select(*[F.col(c).alias(f"_{c}") for c in partition_by]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
+        emptied = touched.select(*partition_by).distinct().join(filled, same, "left_anti").collect()
     (_clustered(df, partition_by, sort_by or [])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    none = df.drop(*partition_by).limit(0)
+    for row in emptied:
+        part = "/".join(_partition_folder(df.sparkSession, c, row[c]) for c in partition_by)
+        if table_exists(df.sparkSession, f"{path}/{part}"):
+            none.write.mode("overwrite").parquet(f"{path}/{part}")
+
+
+def _partition_folder(spark: SparkSession, column: str, value) -> str:
+    """``column=value`` as Spark names partition folders."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString(column, None if value is None else str(value))
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
