@@ -6,7 +6,7 @@ they surface.  That is O(n log n) in the word's length, so a text without any
 break costs no more per byte than prose.  Decoding concatenates the
 vocabulary's byte strings.
 
-Nulls encode as the empty text.  Ids, texts and all other columns are kept as
+Nulls encode as the empty text, and decoding skips them.  Ids, texts and all other columns are kept as
 they are; repeated rows give repeated results.
 """
 
@@ -136,7 +136,9 @@ class TextCodec:
 
         def decode(rows: pa.Array) -> pa.Array:
             bpe = shared.value
-            return pa.array([bpe.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in rows], pa.string())
+            # By way of numpy, as Arrow makes an object of its own for each number that it hands over.
+            lists = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else () for ids in rows)
+            return pa.array(map(bpe.decode, lists), pa.string())
 
         # Declared so that Spark doesn't encode again for every use of the ids.
         self._encode = F.arrow_udf(encode, "array<int>").asNondeterministic()
