@@ -276,4 +276,4 @@ def period_from(start: str | dt.date, end: str | dt.date, label: str | None = No
     s = dt.date.fromisoformat(start) if isinstance(start, str) else start
     e = dt.date.fromisoformat(end) if isinstance(end, str) else end
     return Settings(zone=base.zone, slot_minutes=base.slot_minutes, period_start=s, period_end=e,
-                    period_label=label or f"{s.year}-{e.year}", lateness_days=base.lateness_days)
+                    period_label=label or f"{s.year}-{e.year}")

@@ -21,7 +21,6 @@ class Settings:
     period_start: dt.date = dt.date(2019, 1, 1)
     period_end: dt.date = dt.date(2025, 12, 31)
     period_label: str = "2019-2025"
-    lateness_days: int = 60
 
 
 DEFAULT = Settings()

@@ -1,28 +1,26 @@
-"""Continuously maintained hourly figures from streams of raw readings.
-
-Readings of generation, consumption and prices arrive as files in load order.
-Rows are grouped by their Berlin local hour (or date) and a stateful operator
-keeps, per group, the latest delivery of every slot: a restatement replaces the
-older value however late it comes.  State of a group is dropped once the
-loaded_at watermark has passed the group's slots by the lateness horizon (60
-days by default), so state stays bounded.  Each micro-batch emits the new
-figures of the groups it touched; the sink writes them idempotently per batch
-id, and the current table is the latest emission per key.
+"""Hourly figures kept current from streams of raw readings.
+
+Readings of generation, consumption and prices arrive as files, in any order
+and in batches of any size.  A batch first merges its rows into a store that
+holds the latest delivery of every slot, partitioned by local date.  Then the
+dates that it touched are computed anew from the store by the batch code, and
+replace their partitions of the result.  No reading is ever too late: one that
+arrives after years corrects its date like any other.
+
+Both steps give the same tables when a batch is repeated after a failure.
 """
 
 from __future__ import annotations
 
-import json
-import math
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlens.functions import clock
-from gridlens.functions.numeric import ratio
-from gridlens.operators.balance import FACT_COLUMNS
-from gridlens.session import ship_code
+from gridlens.functions.numeric import count_when
+from gridlens.operators import balance
+from gridlens.plans.writes import merge_into_partitions, partition_predicate, replace_partitions, table_exists
+from gridlens.session import shared_dir
 from gridlens.settings import DEFAULT, Settings
 
 GEN_SCHEMA = ("timestamp_utc TIMESTAMP, energy_type STRING, value_mwh DOUBLE, category STRING, date STRING, "
@@ -32,197 +30,89 @@ LOAD_SCHEMA = ("timestamp_utc TIMESTAMP, grid_load DOUBLE, residual_load DOUBLE,
 PRICE_SCHEMA = "timestamp_utc TIMESTAMP, price_eur_mwh DOUBLE, price_type STRING, date STRING, area STRING, " \
                "loaded_at TIMESTAMP"
 
-HOUR_STATE = "slots STRING"
-HOUR_OUTPUT = ("area STRING, date DATE, hour_berlin BIGINT, has_generation BOOLEAN, total_generation_mwh DOUBLE, "
-               "energy_types_count BIGINT, energy_categories_count BIGINT, total_grid_load_mwh DOUBLE, "
-               "avg_residual_load_mwh DOUBLE, avg_price_eur_mwh DOUBLE, min_price_eur_mwh DOUBLE, "
-               "max_price_eur_mwh DOUBLE, negative_price_blocks BIGINT")
-DAY_OUTPUT = "area STRING, date DATE, priced_hours BIGINT, negative_hours BIGINT, min_hour_price DOUBLE"
-
-DAY_MS = 86_400_000
-
-
-def _readings_stream(spark: SparkSession, gen_dir: str, load_dir: str, price_dir: str,
-                     max_files: int | None, settings: Settings) -> DataFrame:
-    def read(schema, path):
-        r = spark.readStream.schema(schema)
-        if max_files:
-            r = r.option("maxFilesPerTrigger", max_files)
-        return r.parquet(path)
-
-    g = read(GEN_SCHEMA, gen_dir).select(
-        "area", "timestamp_utc", F.lit("g").alias("kind"), "energy_type", F.col("value_mwh").alias("v1"),
-        F.lit(None).cast("double").alias("v2"), "loaded_at")
-    c = read(LOAD_SCHEMA, load_dir).select(
-        "area", "timestamp_utc", F.lit("c").alias("kind"), F.lit(None).cast("string").alias("energy_type"),
-        F.col("grid_load").alias("v1"), F.col("residual_load").alias("v2"), "loaded_at")
-    p = read(PRICE_SCHEMA, price_dir).select(
-        "area", "timestamp_utc", F.lit("p").alias("kind"), F.lit(None).cast("string").alias("energy_type"),
-        F.col("price_eur_mwh").alias("v1"), F.lit(None).cast("double").alias("v2"), "loaded_at")
-    wall = clock.wall_time(F.col("timestamp_utc"), settings.zone)
-    return g.unionByName(c).unionByName(p).select(
-        "*", F.to_date(wall).alias("date"), F.hour(wall).cast("bigint").alias("hour_berlin"),
-        F.unix_micros("timestamp_utc").alias("ts_us"), F.unix_micros("loaded_at").alias("la_us"))
-
-
-def _merge_slots(state, pdfs) -> dict:
-    """Latest delivery per slot key: key -> [loaded_at_us, v1, v2]."""
-    slots = json.loads(state.get[0]) if state.exists else {}
-    for pdf in pdfs:
-        for kind, et, ts, la, v1, v2 in zip(pdf["kind"], pdf["energy_type"], pdf["ts_us"], pdf["la_us"],
-                                            pdf["v1"], pdf["v2"]):
-            key = f"{kind}|{et if kind == 'g' else ''}|{int(ts)}"
-            old = slots.get(key)
-            if old is None or int(la) >= old[0]:
-                slots[key] = [int(la), None if pd.isna(v1) else float(v1), None if pd.isna(v2) else float(v2)]
-    return slots
-
-
-def _expire(state, slots: dict, lateness_ms: int) -> None:
-    """Keep the group's state until the watermark passes its last slot by the lateness horizon."""
-    last_slot_ms = max(int(k.rsplit("|", 1)[1]) for k in slots) // 1000
-    wm = state.getCurrentWatermarkMs()
-    state.setTimeoutTimestamp(max(last_slot_ms + lateness_ms, wm + 1))
-
-
-def _hour_figures(slots: dict, categories: dict) -> dict:
-    gen_by_type: dict[str, float] = {}
-    loads, residuals, prices = [], [], []
-    for key, (_, v1, v2) in slots.items():
-        kind, et, _ = key.split("|", 2)
-        if kind == "g" and v1 is not None:
-            gen_by_type[et] = gen_by_type.get(et, 0.0) + v1
-        elif kind == "c":
-            if v1 is not None:
-                loads.append(v1)
-            if v2 is not None:
-                residuals.append(v2)
-        elif kind == "p" and v1 is not None:
-            prices.append(v1)
-    cats = {categories.get(t) for t in gen_by_type} - {None}
-    return {
-        "has_generation": bool(gen_by_type),
-        "total_generation_mwh": math.fsum(gen_by_type.values()) if gen_by_type else None,
-        "energy_types_count": len(gen_by_type),
-        "energy_categories_count": len(cats),
-        "total_grid_load_mwh": math.fsum(loads) if loads else None,
-        "avg_residual_load_mwh": math.fsum(residuals) / len(residuals) if residuals else None,
-        "avg_price_eur_mwh": math.fsum(prices) / len(prices) if prices else None,
-        "min_price_eur_mwh": min(prices) if prices else None,
-        "max_price_eur_mwh": max(prices) if prices else None,
-        "negative_price_blocks": sum(1 for p in prices if p < 0),
-    }
-
-
-def _hour_updater(categories: dict, lateness_ms: int):
-    def update(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
+BALANCE_SCHEMA = ("area STRING, date DATE, hour_berlin BIGINT, total_generation_mwh DOUBLE, energy_types_count BIGINT, "
+                  "energy_categories_count BIGINT, total_grid_load_mwh DOUBLE, avg_residual_load_mwh DOUBLE, "
+                  "avg_price_eur_mwh DOUBLE, min_price_eur_mwh DOUBLE, max_price_eur_mwh DOUBLE, "
+                  "negative_price_blocks BIGINT, supply_ratio DOUBLE, balance_gap_mwh DOUBLE, is_surplus BIGINT, "
+                  "year BIGINT, month BIGINT, quarter BIGINT")
+NEGATIVE_SCHEMA = "area STRING, date DATE, priced_hours BIGINT, negative_hours BIGINT, min_hour_price DOUBLE"
+
+#: What the slot store keeps of each kind of reading.
+VALUES = {"generation": ["energy_type", "value_mwh"], "consumption": ["grid_load", "residual_load"], "price": ["price_eur_mwh"]}
+TYPES = {"energy_type": "string", "value_mwh": "double", "grid_load": "double", "residual_load": "double",
+         "price_eur_mwh": "double"}
+SLOT = ["date", "area", "timestamp_utc", "kind", "energy_type"]
+
+
+def _arriving(spark: SparkSession, kind: str, schema: str, path: str, max_files: int | None, settings: Settings) -> DataFrame:
+    """Stream of one kind of reading with the columns of the slot store."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    values = [F.col(c) if c in VALUES[kind] else F.lit(None).cast(t).alias(c) for c, t in TYPES.items()]
+    return reader.parquet(path).select(
+        clock.local_date(F.col("timestamp_utc"), settings.zone).alias("date"), "area", "timestamp_utc",
+        F.lit(kind).alias("kind"), *values, "loaded_at")
+
+
+def _keep_current(rows: DataFrame, out_dir: str, checkpoint: str, sort_by: list[str],
+                  figures: Callable[[DataFrame], DataFrame]) -> None:
+    """Process all newly arrived rows and recompute the dates that they touch with ``figures``; then stop."""
+    shared_dir(rows.sparkSession)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        spark, slots = batch.sparkSession, f"{out_dir}/slots"
+        touched = batch.select("date").distinct().checkpoint()
+        if touched.isEmpty():
             return
-        slots = _merge_slots(state, pdfs)
-        state.update((json.dumps(slots),))
-        _expire(state, slots, lateness_ms)
-        area, date, hour = key
-        yield pd.DataFrame([{"area": area, "date": date, "hour_berlin": hour, **_hour_figures(slots, categories)}])
-    return update
-
+        merge_into_partitions(spark, batch, slots, ["date"], SLOT, "loaded_at", ["area", "timestamp_utc"])
+        current = figures(spark.read.parquet(slots).where(partition_predicate(touched, ["date"]))).checkpoint()
+        replace_partitions(current, f"{out_dir}/figures", ["date"], sort_by, touched)
 
-def _day_updater(lateness_ms: int, zone: str):
-    from zoneinfo import ZoneInfo
-    tz = ZoneInfo(zone)
-
-    def update(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        slots = _merge_slots(state, pdfs)
-        state.update((json.dumps(slots),))
-        _expire(state, slots, lateness_ms)
-        hours: dict[int, list[float]] = {}
-        for k, (_, v1, _) in slots.items():
-            if v1 is None:
-                continue
-            ts_us = int(k.rsplit("|", 1)[1])
-            local = pd.Timestamp(ts_us, unit="us", tz="UTC").tz_convert(tz)
-            hours.setdefault(local.hour, []).append(v1)
-        means = [math.fsum(v) / len(v) for v in hours.values()]
-        area, date = key
-        yield pd.DataFrame([{"area": area, "date": date, "priced_hours": len(means),
-                             "negative_hours": sum(1 for m in means if m < 0),
-                             "min_hour_price": min(means) if means else None}])
-    return update
-
-
-def _changelog_sink(spark: SparkSession, out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
-    return write
-
-
-def _run(spark, frame, out_dir, checkpoint):
-    q = (frame.writeStream.outputMode("update")
-         .foreachBatch(_changelog_sink(spark, out_dir))
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def streaming_hourly_balance(spark: SparkSession, gen_dir: str, load_dir: str, price_dir: str, catalog: DataFrame,
                              out_dir: str, checkpoint: str, settings: Settings = DEFAULT,
                              max_files_per_trigger: int | None = None) -> None:
     """Process all newly arrived reading files and update the hourly energy balance; then stop."""
-    ship_code(spark)
-    # The catalog is the fixed list of published series (16 rows).
-    categories = {r.series_name: r.category for r in
-                  catalog.where(F.col("domain") == "generation").select("series_name", "category").collect()}
-    lateness_ms = settings.lateness_days * DAY_MS
-    rows = _readings_stream(spark, gen_dir, load_dir, price_dir, max_files_per_trigger, settings)
-    rows = rows.where(~((F.col("kind") == "g") & F.col("energy_type").isNull()))
-    frame = rows.withWatermark("loaded_at", "1 day").groupBy("area", "date", "hour_berlin").applyInPandasWithState(
-        _hour_updater(categories, lateness_ms), HOUR_OUTPUT, HOUR_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    _run(spark, frame, out_dir, checkpoint)
+    sources = [("generation", GEN_SCHEMA, gen_dir), ("consumption", LOAD_SCHEMA, load_dir), ("price", PRICE_SCHEMA, price_dir)]
+    gen, load, price = [_arriving(spark, *source, max_files_per_trigger, settings) for source in sources]
+
+    def figures(slots: DataFrame) -> DataFrame:
+        return balance.energy_balance(*[slots.where(F.col("kind") == kind) for kind in VALUES], catalog, settings)
+
+    _keep_current(gen.unionByName(load).unionByName(price), out_dir, checkpoint, ["area", "hour_berlin"], figures)
+
+
+def negative_price_hours(prices: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Priced hours, hours with a negative mean price and the lowest mean per area and local date."""
+    slots = balance.latest_prices_by_hour(prices, settings).where(F.col("price_eur_mwh").isNotNull())
+    hours = slots.groupBy(*balance.HOUR_KEY).agg(F.avg("price_eur_mwh").alias("mean_price"))
+    return hours.groupBy("area", "date").agg(
+        F.count("*").alias("priced_hours"), count_when(F.col("mean_price") < 0).cast("bigint").alias("negative_hours"),
+        F.min("mean_price").alias("min_hour_price"))
 
 
 def streaming_negative_price_hours(spark: SparkSession, price_dir: str, out_dir: str, checkpoint: str,
                                    settings: Settings = DEFAULT, max_files_per_trigger: int | None = None) -> None:
     """Process all newly arrived price files and update negative-price hours per area and local date."""
-    ship_code(spark)
-    r = spark.readStream.schema(PRICE_SCHEMA)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    wall = clock.wall_time(F.col("timestamp_utc"), settings.zone)
-    rows = r.parquet(price_dir).select(
-        "area", F.to_date(wall).alias("date"), F.lit("p").alias("kind"),
-        F.lit(None).cast("string").alias("energy_type"), F.unix_micros("timestamp_utc").alias("ts_us"),
-        F.unix_micros("loaded_at").alias("la_us"), F.col("price_eur_mwh").alias("v1"),
-        F.lit(None).cast("double").alias("v2"), "loaded_at")
-    frame = rows.withWatermark("loaded_at", "1 day").groupBy("area", "date").applyInPandasWithState(
-        _day_updater(settings.lateness_days * DAY_MS, settings.zone), DAY_OUTPUT, HOUR_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-    _run(spark, frame, out_dir, checkpoint)
-
-
-def _latest(spark: SparkSession, out_dir: str, key: list[str]) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return changes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    rows = _arriving(spark, "price", PRICE_SCHEMA, price_dir, max_files_per_trigger, settings)
+    _keep_current(rows, out_dir, checkpoint, ["area"], lambda slots: negative_price_hours(slots, settings))
+
+
+def _read(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    path = f"{out_dir}/figures"
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if table_exists(spark, path) else empty
 
 
 def read_hourly_balance(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current hourly fact: the latest emission per hour, hours without generation dropped."""
-    cur = _latest(spark, out_dir, ["area", "date", "hour_berlin"]).where(F.col("has_generation"))
-    gen, load, d = F.col("total_generation_mwh"), F.col("total_grid_load_mwh"), F.col("date")
-    return cur.select(
-        "area", "date", "hour_berlin", "total_generation_mwh", "energy_types_count", "energy_categories_count",
-        "total_grid_load_mwh", "avg_residual_load_mwh", "avg_price_eur_mwh", "min_price_eur_mwh",
-        "max_price_eur_mwh", "negative_price_blocks", ratio(gen, load).alias("supply_ratio"),
-        (gen - load).alias("balance_gap_mwh"), F.when(gen > load, 1).otherwise(0).cast("bigint").alias("is_surplus"),
-        F.year(d).cast("bigint").alias("year"), F.month(d).cast("bigint").alias("month"),
-        F.quarter(d).cast("bigint").alias("quarter")).select(*FACT_COLUMNS)
+    """The current hourly fact."""
+    return _read(spark, out_dir, BALANCE_SCHEMA)
 
 
 def read_negative_price_hours(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current negative-price hours per area and local date (dates with at least one priced hour)."""
-    return _latest(spark, out_dir, ["area", "date"]).where(F.col("priced_hours") > 0).select(
-        "area", "date", "priced_hours", "negative_hours", "min_hour_price")
+    return _read(spark, out_dir, NEGATIVE_SCHEMA)
