@@ -33,12 +33,13 @@ def market_frame(clean: DataFrame) -> DataFrame:
 
     re_share = (wind onshore + wind offshore + photovoltaics) / grid load, NULL if
     a term is NULL or the load is 0; is_surplus = re_share > 1 (false when NULL).
-    When a slot occurs twice in one kind and area, the later line wins.
+    When a slot occurs twice in one kind and area, the later line wins.  Lines
+    whose start time can't be read are left out.
     """
     kind, series = F.col("kind"), F.col("series")
     # Later line wins; the file-name hash only breaks exact ties deterministically.
     order = F.col("line_no") * F.lit(1024) + F.pmod(F.xxhash64("file_name"), F.lit(1024))
-    rows = clean.select("area", "timestamp_utc", kind, series, "value", order.alias("_o"))
+    rows = clean.where("timestamp_utc is not null").select("area", "timestamp_utc", kind, series, "value", order.alias("_o"))
 
     def pick(kind_name, cond):
         return F.max_by(F.col("value"), F.when((kind == kind_name) & cond, F.col("_o")))

@@ -186,11 +186,10 @@ def backfill_landed_chunks(spark: SparkSession, folder: str, start=None, end=Non
         lo, hi = landed_span(payloads)
         start, end = start or lo, end or hi
     root = root or fresh_dir(spark, "bronze")
-    readings = chunks.landed_readings(index, payloads, catalog, start, end)
-    bronze.write_bronze(spark, readings, root)
+    selected = payloads.join(chunks.select_chunks(index, start, end), chunks.CHUNK_KEY, "left_semi")
+    bronze.write_bronze(spark, selected, root, catalog)
     # Undecodable bodies are skipped; their count per series is kept beside the store
     # ("_" folders are not read as store data).
-    selected = payloads.join(chunks.select_chunks(index, start, end), chunks.CHUNK_KEY, "left_semi")
     chunks.undecodable_chunks(chunks.latest_copies(selected)).write.mode("overwrite").parquet(
         f"{root}/_undecodable")
     lo_ts = dt.datetime.fromtimestamp(chunks.epoch_ms(start) / 1000, dt.timezone.utc)
@@ -213,7 +212,7 @@ def load_generation_year(spark: SparkSession, folder: str, year: int | None = No
     table = table or fresh_dir(spark, "raw_generation")
     loaded = warehouse.load_year(spark, rows, table, year)
     # Types without a reading that year (nuclear after its exit, say) are accepted and reported.
-    warehouse.missing_generation_types(loaded, year).write.mode("overwrite").parquet(
+    warehouse.missing_generation_types(loaded, _landed(spark, folder)[0], year).write.mode("overwrite").parquet(
         f"{table}/_missing_types/year={year}")
     return loaded.select(*warehouse.GENERATION_COLUMNS)
 
@@ -224,7 +223,7 @@ def missing_generation_types(spark: SparkSession, folder: str, year: int | None
     year = year or first_landed_year(payloads)
     rows = warehouse.generation_rows(readings, tables.catalog(spark, folder))
     return warehouse.missing_generation_types(
-        rows.where(F.year(clock.utc_wall(F.col("timestamp_utc"))) == year), year)
+        rows.where(F.year(clock.utc_wall(F.col("timestamp_utc"))) == year), _landed(spark, folder)[0], year)
 
 
 def load_consumption_year(spark, folder, year: int | None = None, table: str | None = None):

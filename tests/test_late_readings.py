@@ -4,7 +4,10 @@ import datetime as dt
 
 from gridlens.operators import balance
 from gridlens.session import fresh_dir
+from gridlens.sources.bronze import read_bronze, write_bronze
+from gridlens.sources.warehouse import missing_generation_types
 from gridlens.streaming import hourly
+from gridlens.streaming.chunks import PAYLOAD_SCHEMA
 
 SLOTS = [dt.datetime(2023, 12, 31, 22, 0), dt.datetime(2023, 12, 31, 22, 15), dt.datetime(2023, 12, 31, 23, 0), dt.datetime(2024, 1, 1, 5)]
 CATALOG = [(1, "solar", "generation", "renewable"), (2, "lignite", "generation", "conventional")]
@@ -52,3 +55,20 @@ def test_a_late_restatement_keeps_the_rest_of_its_day(spark):
              for r in hourly.read_negative_price_hours(spark, f"{work}/out").collect()}
     assert found == {("Z1", "2023-12-31"): (1, 1, -1.0), ("Z2", "2023-12-31"): (1, 1, -1.0),
                      ("Z1", "2024-01-01"): (2, 1, -9.0), ("Z2", "2024-01-01"): (2, 0, 2.0)}
+
+
+def test_a_newer_chunk_copy_replaces_the_older_one(spark):
+    store = fresh_dir(spark, "bronze")
+    catalog = spark.createDataFrame(CATALOG, "series_id long, series_name string, domain string, category string")
+    bodies = ['{"series": [[1704067200000, 1.0], [1704068100000, 2.0], [1704069000000, 3.0]]}', '{"series": [[1704067200000, null], [1704068100000, 5.0]]}']
+    for day, body in enumerate(bodies):
+        landed = spark.createDataFrame([("Z1", 1, 1704067200000, "x", loaded(day), body)], PAYLOAD_SCHEMA)
+        write_bronze(spark, landed, store, catalog)
+    assert [r.value for r in read_bronze(spark, store).collect()] == [5.0]
+
+
+def test_areas_without_any_reading_miss_all_types(spark):
+    rows = spark.createDataFrame([("Z1", "lignite")], "area string, energy_type string")
+    index = spark.createDataFrame([("Z1",), ("Z2",), ("Z2",)], "area string")
+    missing = [r.area for r in missing_generation_types(rows, index, 2024).collect()]
+    assert (missing.count("Z1"), missing.count("Z2")) == (11, 12)
