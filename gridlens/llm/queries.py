@@ -121,7 +121,10 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail addresses, IP addresses, cards and phone numbers in each document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     digits = docs.where(F.col("text").rlike("[0-9]") & (F.length("text") <= PERSONAL_DATA_LONGEST))
-    sample = digits.orderBy(F.xxhash64("doc_id"), "text").limit(PERSONAL_DATA_SAMPLE).collect()
+    # The hashes come first, so that tasks don't each send a sample's worth of texts to the driver.
+    order = F.xxhash64("doc_id")
+    drawn = digits.select(order.alias("hash")).orderBy("hash").limit(PERSONAL_DATA_SAMPLE).agg(F.max("hash")).first()[0]
+    sample = digits.where(order <= F.lit(drawn)).orderBy(order, "text").limit(PERSONAL_DATA_SAMPLE).collect()
     found = personal_data.personal_data(docs, personal_data.train([row["text"] for row in sample]))
     base = F.filter("personal_data", lambda x: ~x["added"])
     kinds = F.transform(base, lambda x: x["kind"])
