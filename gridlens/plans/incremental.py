@@ -1,8 +1,7 @@
 """Incremental refreshes of the energy mix and the hourly fact on partitioned Parquet.
 
 Both rewrite only the partitions they touch, through a staging copy (see
-``plans.writes``).  A partition whose rows would all disappear is left as it
-is, because dynamic partition overwrite cannot empty a partition.
+``plans.writes``).  A touched partition that has no rows left is emptied.
 """
 
 from __future__ import annotations
