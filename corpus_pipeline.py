@@ -33,9 +33,10 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, and documents without an id."""
     groups = simhash.near_duplicates(docs, width=3, distance=2).where("doc_id = component")
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    first = docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    return first.union(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
