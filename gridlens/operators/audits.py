@@ -32,7 +32,9 @@ def late_arrival_report(tables: dict[str, DataFrame], lag_hours: int = 48, setti
 def restatement_audit(gen: DataFrame) -> DataFrame:
     """Generation keys delivered with more than one distinct value (NULL counts as a value)."""
     v = F.col("value_mwh")
-    agg = gen.groupBy("area", "timestamp_utc", "energy_type").agg(
+    key = ["area", "timestamp_utc", "energy_type"]
+    # Dealt by key first, so that counting distinct values needs no second shuffle.
+    agg = gen.repartition(*key).groupBy(*key).agg(
         F.count(F.lit(1)).cast("bigint").alias("deliveries"),
         (F.count_distinct(v) + F.max(v.isNull().cast("int"))).cast("bigint").alias("distinct_values"),
         F.min_by(v, "loaded_at").alias("first_value"),

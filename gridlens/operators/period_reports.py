@@ -127,9 +127,9 @@ def hourly_distribution(fact: DataFrame, settings: Settings = DEFAULT) -> DataFr
         r2(F.avg(_gen())).alias("avg_generation_mwh"),
         r2(F.avg(F.when(_green(), _price()))).alias("avg_price_green"),
         r2(F.avg(F.when(_res() >= 0, _price()))).alias("avg_price_non_green"),
-        F.count_distinct(F.when(_green(), F.col("date"))).cast("bigint").alias("green_days"),
-        F.count_distinct("date").cast("bigint").alias("total_days"),
     )
+    # The fact has one row per date and hour, so hours count days.
+    agg = agg.withColumn("green_days", F.col("green_sufficient_intervals")).withColumn("total_days", F.col("total_intervals"))
     t, g = F.col("total_intervals"), F.col("green_sufficient_intervals")
     return agg.select(
         "area", "hour", F.lpad(F.col("hour").cast("string"), 2, "0").alias("hour_str"),

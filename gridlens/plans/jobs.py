@@ -8,9 +8,11 @@ that write tables write below the session's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from gridlens.operators import balance, dedupe, mix, period_reports, reports
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from gridlens.operators import balance, dedupe, flexibility, mix, period_reports, reports
 from gridlens.operators import quality as _quality
 from gridlens.operators import staging as _staging
 from gridlens.operators import wide as _wide
@@ -26,6 +28,22 @@ def _inputs(spark: SparkSession, folder: str):
             tables.prices(spark, folder), tables.catalog(spark, folder))
 
 
+def _period_inputs(spark: SparkSession, folder: str, settings: Settings):
+    """The inputs around the report period: whole UTC days, wide enough for its local dates, so that scans skip the rest."""
+    gen, load, price, cat = _inputs(spark, folder)
+    first, last = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (settings.period_start, settings.period_end))
+    near = F.col("timestamp_utc").between(F.lit(first - dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=2)))
+    return gen.where(near), load.where(near), price.where(near), cat
+
+
+def _period_balance(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    return balance.energy_balance(*_period_inputs(spark, folder, settings), settings)
+
+
+def _period_balance_compat(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    return balance.energy_balance_compat(*_period_inputs(spark, folder, settings), settings)
+
+
 def energy_balance(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Hourly energy-balance fact from the raw readings (latest delivery wins)."""
     gen, load, price, cat = _inputs(spark, folder)
@@ -100,13 +118,13 @@ def surplus_temporal_pattern(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_greenest_days(spark: SparkSession, folder: str, k: int = 10, settings: Settings = DEFAULT) -> DataFrame:
-    return period_reports.top_greenest_days(energy_balance(spark, folder, settings), k, settings)
+    return period_reports.top_greenest_days(_period_balance(spark, folder, settings), k, settings)
 
 
 def top_greenest_days_compat(spark: SparkSession, folder: str, k: int = 10,
                              settings: Settings = DEFAULT) -> DataFrame:
     """Top greenest days in the legacy arithmetic: compat fact and green hours divided by four."""
-    return period_reports.top_greenest_days(energy_balance_compat(spark, folder, settings), k, settings,
+    return period_reports.top_greenest_days(_period_balance_compat(spark, folder, settings), k, settings,
                                             hours_divisor=4)
 
 
@@ -116,7 +134,7 @@ def _fact_and_types(spark, folder, settings):
     Both are used by the caller, so the per-type frame is checkpointed to the
     shared folder once and the fact is built on top of it.
     """
-    gen, load, price, cat = _inputs(spark, folder)
+    gen, load, price, cat = _period_inputs(spark, folder, settings)
     shared_dir(spark)
     by_type = balance.hourly_generation_by_type(balance.latest_generation_by_hour(gen, settings)).checkpoint()
     return balance.energy_balance(gen, load, price, cat, settings, by_type=by_type), by_type
@@ -128,24 +146,24 @@ def greenest_day_detail(spark: SparkSession, folder: str, settings: Settings = D
 
 
 def hourly_distribution(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return period_reports.hourly_distribution(energy_balance(spark, folder, settings), settings)
+    return period_reports.hourly_distribution(_period_balance(spark, folder, settings), settings)
 
 
 def monthly_surplus_distribution(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return period_reports.monthly_surplus_distribution(energy_balance(spark, folder, settings), settings)
+    return period_reports.monthly_surplus_distribution(_period_balance(spark, folder, settings), settings)
 
 
 def price_distribution(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return period_reports.price_distribution(energy_balance(spark, folder, settings), settings)
+    return period_reports.price_distribution(_period_balance(spark, folder, settings), settings)
 
 
 def residual_load_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return period_reports.residual_load_summary(energy_balance(spark, folder, settings), settings)
+    return period_reports.residual_load_summary(_period_balance(spark, folder, settings), settings)
 
 
 def residual_load_summary_compat(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Residual-load summary in the legacy arithmetic: compat fact, green hours per day divided by four."""
-    return period_reports.residual_load_summary(energy_balance_compat(spark, folder, settings), settings,
+    return period_reports.residual_load_summary(_period_balance_compat(spark, folder, settings), settings,
                                                 hours_divisor=4)
 
 
@@ -159,6 +177,22 @@ def energy_production_stacked_daily(spark: SparkSession, folder: str, settings:
     return period_reports.energy_production_stacked_daily(by_type, fact, settings)
 
 
+def capture_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return flexibility.capture_prices(energy_mix(spark, folder), tables.prices(spark, folder))
+
+
+def cheapest_price_windows(spark: SparkSession, folder: str, hours: int = 4) -> DataFrame:
+    return flexibility.cheapest_price_windows(_inputs(spark, folder)[2], hours)
+
+
+def negative_price_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return flexibility.negative_price_streaks(energy_balance(spark, folder))
+
+
+def residual_load_ramps(spark: SparkSession, folder: str) -> DataFrame:
+    return flexibility.residual_load_ramps(_inputs(spark, folder)[1])
+
+
 # ---------------------------------------------------------------- table builds
 
 def _written(spark, df: DataFrame, name: str, partition_by, sort_by=None) -> DataFrame:
@@ -202,6 +236,11 @@ def build_energy_mix(spark: SparkSession, folder: str) -> DataFrame:
                     ["energy_type", "area", "timestamp_utc"])
 
 
+def build_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the daily summary, sorted by area and date."""
+    return _written(spark, daily_summary(spark, folder), "rpt_daily_summary", None, ["area", "date"])
+
+
 def widen_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Wide generation frame: one row per area and slot, a column per type, missing values as 0."""
     gen, _, _, _ = _inputs(spark, folder)

@@ -27,6 +27,12 @@ def clean_exports(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     return exports.clean_export_file(tables.export_lines(spark, folder), settings)
 
 
+def checked_exports(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The cleaned exports; lines that don't follow the line before by one slot are kept below the shared folder."""
+    dq_time_gaps(spark, folder, settings.slot_minutes).write.parquet(fresh_dir(spark, "export-time-gaps"))
+    return clean_exports(spark, folder, settings)
+
+
 def parsed_export_lines(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     use_utc(spark)
     return exports.export_lines_parsed(tables.export_lines(spark, folder), settings)
@@ -198,16 +204,20 @@ def backfill_landed_chunks(spark: SparkSession, folder: str, start=None, end=Non
         .select(*chunks.READING_COLUMNS)
 
 
-def _all_readings(spark, folder):
+def _year_readings(spark, folder, year: int | None, around: int = 0):
+    """Readings of the chunks that reach into a UTC year and ``around`` years beside it, and the year.
+
+    By default the first landed year.
+    """
     index, payloads, catalog = _landed(spark, folder)
-    return chunks.landed_readings(index, payloads, catalog), payloads
+    year = year or first_landed_year(payloads)
+    return chunks.landed_readings(index, chunks.reaching_years(payloads, year - around, year + around), catalog), year
 
 
 def load_generation_year(spark: SparkSession, folder: str, year: int | None = None,
                          table: str | None = None) -> DataFrame:
     """Replace one UTC year of the raw generation table from the landed chunks."""
-    readings, payloads = _all_readings(spark, folder)
-    year = year or first_landed_year(payloads)
+    readings, year = _year_readings(spark, folder, year)
     rows = warehouse.generation_rows(readings, tables.catalog(spark, folder))
     table = table or fresh_dir(spark, "raw_generation")
     loaded = warehouse.load_year(spark, rows, table, year)
@@ -219,33 +229,29 @@ def load_generation_year(spark: SparkSession, folder: str, year: int | None = No
 
 def missing_generation_types(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Generation types without any reading in the year, as the year load reports them."""
-    readings, payloads = _all_readings(spark, folder)
-    year = year or first_landed_year(payloads)
+    readings, year = _year_readings(spark, folder, year)
     rows = warehouse.generation_rows(readings, tables.catalog(spark, folder))
     return warehouse.missing_generation_types(
         rows.where(F.year(clock.utc_wall(F.col("timestamp_utc"))) == year), _landed(spark, folder)[0], year)
 
 
 def load_consumption_year(spark, folder, year: int | None = None, table: str | None = None):
-    readings, payloads = _all_readings(spark, folder)
-    year = year or first_landed_year(payloads)
+    readings, year = _year_readings(spark, folder, year)
     return warehouse.load_year(spark, warehouse.consumption_rows(readings),
                                table or fresh_dir(spark, "raw_consumption"), year) \
         .select(*warehouse.CONSUMPTION_COLUMNS)
 
 
 def load_prices_year(spark, folder, year: int | None = None, table: str | None = None):
-    readings, payloads = _all_readings(spark, folder)
-    year = year or first_landed_year(payloads)
+    readings, year = _year_readings(spark, folder, year)
     return warehouse.load_year(spark, warehouse.price_rows(readings),
                                table or fresh_dir(spark, "raw_prices"), year) \
         .select(*warehouse.PRICE_COLUMNS)
 
 
 def missing_series_report(spark, folder, year: int | None = None):
-    index, payloads, catalog = _landed(spark, folder)
-    year = year or first_landed_year(payloads)
-    readings = chunks.landed_readings(index, payloads, catalog)
+    index, _, catalog = _landed(spark, folder)
+    readings, year = _year_readings(spark, folder, year)
     # The catalog is a fixed dimension of published series (16 rows).
     rows = [(r.series_id, r.series_name, r.domain) for r in catalog.select("series_id", "series_name", "domain").collect()]
     return warehouse.missing_series_report(readings, index, rows, year)
@@ -258,8 +264,7 @@ def chunk_landing_audit(spark, folder):
 
 def reload_idempotence_check(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Load years Y-1, Y, Y+1, reload Y, and compare per-year counts with the single load."""
-    readings, payloads = _all_readings(spark, folder)
-    year = year or first_landed_year(payloads)
+    readings, year = _year_readings(spark, folder, year, around=1)
     work = fresh_dir(spark, "reload-check")
     # Decode the landed chunks once; the four loads read the decoded rows.
     write_table(warehouse.generation_rows(readings, tables.catalog(spark, folder)), f"{work}/decoded")

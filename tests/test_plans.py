@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gridlens.operators import quality
+from gridlens.operators import period_reports, quality
 from gridlens.plans import jobs, notebook_jobs
 from gridlens.sources import tables
 
@@ -63,3 +63,15 @@ def test_slot_level_windows_are_partitioned(spark, sf001):
     for job in (notebook_jobs.dq_time_gaps, notebook_jobs.clean_exports, jobs.price_analysis):
         plan = physical(job(spark, sf001))
         assert "Exchange SinglePartition" not in plan
+
+
+def test_report_period_reaches_every_readings_scan(spark, sf001):
+    june = period_reports.period_from("2023-06-01", "2023-06-30")
+    plan = physical(jobs.hourly_distribution(spark, sf001, june))
+    scans = re.findall(r"FileScan parquet \[[^\]]*timestamp_utc.*", plan)
+    assert len(scans) == 3 and all("GreaterThanOrEqual(timestamp_utc" in s for s in scans)
+
+
+def test_year_load_scans_only_chunks_of_the_year(spark, sf001):
+    readings, _ = notebook_jobs._year_readings(spark, sf001, 2023)
+    assert "GreaterThanOrEqual(chunk_start_ms" in physical(readings)
