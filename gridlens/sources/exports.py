@@ -8,7 +8,7 @@ with thousands commas.  Everything is read as text and typed explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gridlens.functions import clock
 from gridlens.settings import DEFAULT, Settings
@@ -19,9 +19,22 @@ MISSING_TEXTS = ["-", "nan", "None"]
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def read_export_csv(spark, path: str, sep: str = ";") -> DataFrame:
-    """Read export CSV files with a header, every column as text (no type inference)."""
-    return spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all export files below ``folder`` (``.../exports/<area>/<file>``): ``file_name``, ``line_no``, ``line``.
+
+    A file holds one area's series for a year, so it is read whole; that keeps its
+    lines numbered and its header with them.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = files.select(F.substring_index("_metadata.file_path", "/", -3).alias("file_name"),
+                         F.regexp_replace("value", r"\r?\n\z", "").alias("text"))
+    lines = files.select("file_name", F.posexplode(F.split("text", r"\r?\n", -1)).alias("at", "line"))
+    return lines.select("file_name", (F.col("at") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def unreadable_lines(lines: DataFrame) -> DataFrame:
+    """Data lines whose start time does not parse."""
+    return lines.where((F.col("line_no") > 1) & parse_wall(F.split("line", ";", -1)[0]).isNull())
 
 
 def normalize_header(h):
