@@ -4,10 +4,11 @@ Of all suffixes of all texts, only those are kept that begin at a minimiser: the
 smallest hash of ``GRAM`` words within ``GRAM`` neighbouring positions.  The choice
 depends on the words alone, so a passage of twice that length has a suffix in
 common wherever it stands.  The suffixes are sorted over the whole cluster, which
-brings those with the longest common beginning together however many there are,
-and each is compared with its neighbours from other documents.  A match is then
-extended to the left and right, word by word; matches of neighbouring suffixes
-join to longer passages.
+brings equal minimisers together and spreads a very frequent one over many tasks.
+Those with the same minimiser are compared in every stretch of ``SHORTEST`` words
+around it, so none is lost to others that go on alike on one side only.  Where a
+minimiser may continue in another task, one comparison over the whole cluster
+follows.  Matches that touch join to longer passages.
 
 Words are separated by white space, and ASCII capitals are folded.  Null, empty
 and short texts hold no passage.  A text that repeats only itself is no match, nor
@@ -66,48 +67,55 @@ def suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return at, np.concatenate([np.ascontiguousarray(x).view(np.uint8).reshape(len(at), -1) for x in (grams[at], right, left)], axis=1)
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words each pair of rows shares."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
+def matches(keys: np.ndarray, docs: np.ndarray, at: np.ndarray, parted: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Compare all stretches of ``SHORTEST`` words around the minimisers of suffixes.
 
-
-def neighbours(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted suffixes, the nearest before and after with the same minimiser in another document; -1 if none."""
-    n = len(docs)
-    new = np.ones(n, bool)
-    new[1:] = (docs[1:] != docs[:-1]) | (hashes[1:] != hashes[:-1])
-    run, starts = np.cumsum(new) - 1, np.flatnonzero(new)
-    before, after = starts[run] - 1, np.append(starts[1:], n)[run]
-    here = np.arange(n)
-    before = np.where((before >= 0) & (hashes[before] == hashes[here]), before, -1)
-    after = np.where((after < n) & (hashes[np.minimum(after, n - 1)] == hashes[here]), after, -1)
-    return before, after
-
-
-def matches(keys: np.ndarray, docs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Positions with a match, its first word, the word after its last, and a document that shares it."""
-    n = len(docs)
-    hashes = keys[:, :8].copy().view(np.uint64).ravel()
+    Returns the matches (document, first word, word after the last, a document that shares it), and the stretches that
+    suffixes in other places may share (document, first word, hash): of the ``parted`` ones, those without a match here
+    and two of each group with one.
+    """
+    order = np.argsort(docs, kind="stable")
+    keys, docs, at, parted = keys[order], docs[order], at[order], parted[order]
     right, left = (np.ascontiguousarray(x).view(np.uint16) for x in (keys[:, 8:8 + 2 * GRAM], keys[:, 8 + 2 * GRAM:]))
-    start, end, other = at.copy(), at.copy(), np.full(n, -1)
-    turned = np.concatenate((keys[:, :8], keys[:, 8 + 2 * GRAM:], keys[:, 8:8 + 2 * GRAM]), axis=1)
-    # The second order, by the words to the left, finds the partner that extends furthest there.
-    for order in (np.arange(n), np.argsort(turned.view(f"S{_KEY_BYTES}").ravel(), kind="stable")):
-        for partner in neighbours(hashes[order], docs[order]):
-            i, j = order[partner >= 0], order[partner[partner >= 0]]
-            more, less = _common(right[i], right[j]), _common(left[i], left[j])
-            found = more + less + GRAM >= SHORTEST
-            i, j, more, less = i[found], j[found], more[found], less[found]
-            start[i], end[i] = np.minimum(start[i], at[i] - less), np.maximum(end[i], at[i] + GRAM + more)
-            other[i] = np.where(other[i] < 0, j, other[i])
-    found = np.flatnonzero(other >= 0)
-    return found, start[found], end[found], docs[other[found]]
+    up, down = _powers(GRAM + 1)
+    hashes = keys[:, :8].copy().view(np.uint64).ravel()
+    for k in range(GRAM):
+        hashes += right[:, k] * up[k + 1]
+    first, last = np.full(len(docs), -1), np.full(len(docs), -1)
+    others, rest = [np.zeros(len(docs), np.int64) for _ in range(2)], []
+    for before in range(GRAM + 1):
+        # The stretch moves by one word to the left; a zero stands for no word.
+        fits = np.ones(len(docs), bool)
+        if before:
+            hashes += left[:, before - 1] * down[before] - right[:, GRAM - before] * up[GRAM - before + 1]
+            fits &= left[:, before - 1] > 0
+        if before < GRAM:
+            fits &= right[:, GRAM - before - 1] > 0
+        rows = np.flatnonzero(fits)
+        rows = rows[np.argsort(hashes[rows], kind="stable")]
+        new = np.ones(len(rows), bool)
+        new[1:] = hashes[rows[1:]] != hashes[rows[:-1]]
+        starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+        ends = np.append(starts[1:], len(rows))[:len(starts)] - 1
+        low, high = docs[rows[starts]][group], docs[rows[ends]][group]
+        found = low != high
+        i, other = rows[found], np.where(docs[rows] == low, high, low)[found]
+        fresh = last[i] < 0
+        last[i[fresh]], others[0][i[fresh]] = at[i[fresh]] + SHORTEST - before, other[fresh]
+        first[i], others[1][i] = at[i] - before, other
+        sent = ~found
+        sent[starts] = sent[ends] = True
+        i = rows[sent & parted[rows]]
+        rest.append((docs[i], at[i] - before, hashes[i]))
+    found = np.flatnonzero(last >= 0)
+    more = found[others[0][found] != others[1][found]]
+    pairs = ((docs[found], docs[more]), (first[found], first[more]), (last[found], first[more] + SHORTEST), (others[0][found], others[1][more]))
+    return tuple(map(np.concatenate, pairs)), tuple(map(np.concatenate, zip(*rest)))
 
 
 _SUFFIX = pa.schema([("key", pa.binary()), ("id", pa.int64()), ("at", pa.int32())])
-_MATCH = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other", pa.int64()), ("key", pa.binary()), ("at", pa.int32())])
-_MATCH_DDL = "id long, start int, end int, other long, key binary, at int"
+_MATCH = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other", pa.int64()), ("stretch", pa.int64())])
+_MATCH_DDL = "id long, start int, end int, other long, stretch long"
 
 
 def _cut(batches):
@@ -128,16 +136,17 @@ def _compare(batches):
         return
     keys = np.frombuffer(b"".join(table["key"].to_pylist()), np.uint8).reshape(n, _KEY_BYTES)
     docs, at = table["id"].to_numpy(), table["at"].to_numpy().astype(np.int64)
-    found, start, end, other = matches(keys, docs, at)
-    none = lambda kind, size: pa.nulls(size, kind)
-    yield pa.RecordBatch.from_arrays([pa.array(docs[found]), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(other),
-                                      none(pa.binary(), len(found)), none(pa.int32(), len(found))], schema=_MATCH)
-    # The ends of the partition have neighbours in the next ones.
-    before, after = neighbours(keys[:, :8].copy().view(np.uint64).ravel(), docs)
-    ends = sorted({0, n - 1, int(after[0]), int(before[-1])} - {-1})
-    yield pa.RecordBatch.from_arrays([pa.array(docs[ends]), none(pa.int32(), len(ends)), none(pa.int32(), len(ends)), none(pa.int64(), len(ends)),
-                                      pa.array([keys[i].tobytes() for i in ends], pa.binary()),
-                                      pa.array(at[ends], pa.int32())], schema=_MATCH)
+    hashes = keys[:, :8].copy().view(np.uint64).ravel()
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    # The first and the last minimiser may have more suffixes in other partitions.
+    parted = (hashes == hashes[0]) | (hashes == hashes[-1])
+    several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
+    kept = np.flatnonzero(parted | np.repeat(several, np.diff(np.append(starts, n))))
+    (ids, start, end, other), (alone, at, stretch) = matches(keys[kept], docs[kept], at[kept], parted[kept])
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(other),
+                                      pa.nulls(len(ids), pa.int64())], schema=_MATCH)
+    yield pa.RecordBatch.from_arrays([pa.array(alone), pa.array(at, pa.int32()), pa.array(at + SHORTEST, pa.int32()),
+                                      pa.nulls(len(alone), pa.int64()), pa.array(stretch.view(np.int64))], schema=_MATCH)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,9 +159,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
     kept = texts.mapInArrow(_cut, "key binary, id long, at int")
     found = kept.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_compare, _MATCH_DDL).checkpoint()
-    # A few rows for each partition, whatever the input.
-    ends = found.where("key is not null").select("key", "id", "at").coalesce(1).sortWithinPartitions("key", "id").mapInArrow(_compare, _MATCH_DDL)
-    found = found.union(ends).where("start is not null").select("id", "start", "end", "other")
+    # Each partition sends few rows of a stretch, however many documents share it.
+    same = Window.partitionBy("stretch")
+    parted = found.where("stretch is not null").withColumn("low", F.min("id").over(same)).withColumn("high", F.max("id").over(same))
+    parted = parted.where("low <> high").withColumn("other", F.when(F.col("id") == F.col("low"), F.col("high")).otherwise(F.col("low")))
+    found = found.where("stretch is null").select("id", "start", "end", "other").union(parted.select("id", "start", "end", "other"))
     order = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("fresh", (F.col("start") > F.coalesce(reached, F.lit(-1))).cast("int"))
