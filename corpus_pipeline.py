@@ -42,8 +42,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a ten-word passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = decontamination.contamination(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    # Documents without an id go by their text, which alone decides.
+    docs = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    leaks = decontamination.contamination(docs, benchmark, id_col="key").where("n_hit > 0").select("key")
+    return docs.join(leaks, "key", "left_anti").select(*COLUMNS)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

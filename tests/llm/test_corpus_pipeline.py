@@ -11,3 +11,14 @@ def test_one_of_each_group_and_documents_without_an_id_stay(spark):
     assert found.columns == list(corpus_pipeline.COLUMNS)
     assert sorted((str(r["doc_id"]), str(r["text"])) for r in found.collect()) == [
         ("1", text), ("3", other), ("4", "None"), ("None", "None"), ("None", text)]
+
+
+def test_benchmark_passages_count_in_documents_without_an_id(spark, tmp_path):
+    item, other = "one two three four five six seven eight nine ten eleven", "seven grey cats sat on a very old garden wall in spring"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, f"so {item}"), (2, other), (None, f"and {item}"), (None, other), (None, None), (3, None)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert found.columns == list(corpus_pipeline.COLUMNS)
+    assert sorted((str(r["doc_id"]), str(r["text"])) for r in found.collect()) == [
+        ("2", other), ("3", "None"), ("None", "None"), ("None", other)]
