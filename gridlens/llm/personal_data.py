@@ -31,6 +31,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 #: What the model looks at: runs of digits with common separators, and words around an at sign.
 _CANDIDATE = re.compile(r"[^\s<>()\[\],;:\"']*(?:@|\(at\)|\[at\])[^\s<>()\[\],;:\"']*[A-Za-z0-9]|[+(]*[0-9][0-9 ().\-/]*[0-9]")
+_SPELLED_AT = re.compile(r"\(at\)|\[at\]")
 Span = tuple[int, int, int]
 
 
@@ -106,8 +107,9 @@ class Document:
             self.rows.append(_shape(m[0], digits))
             self.known.append(base[next_base][1] + 1 if over else 0)
             # Numbers are the same if their last nine digits are: codes in front are often left out.
-            if "@" in m[0]:
-                same[m[0].partition("@")[0].lower()].append(i)
+            mailbox, sign, _ = _SPELLED_AT.sub("@", m[0]).partition("@")
+            if "@" in m[0] or sign and mailbox:
+                same[mailbox.lower()].append(i)
             elif len(digits) >= 9:
                 same[digits[-9:]].append(i)
         self.chain = [(i, i + 1) for i in range(len(self.spans) - 1)]

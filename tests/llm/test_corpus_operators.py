@@ -168,6 +168,18 @@ def test_other_spellings_of_a_number_are_added(spark):
     assert found[1].personal_data == found[2].personal_data == []
 
 
+def test_addresses_with_the_at_sign_spelled_out_are_added():
+    # Numbers and addresses made up for the test.
+    texts = [f"Call +49 30 {n} or mail a{n}@site.example.org from 10.0.0.{n % 200}, order {n}" for n in range(1234560, 1234600)]
+    model = personal_data.train(texts)
+    text = "mail john@example.com, later john(at)example.com or John[at]example.com; not jane(at)example.com or (at)home"
+    base, added = personal_data.find(text, model)
+    assert [text[a:b] for a, _, b in base] == ["john@example.com"]
+    assert [(text[a:b], kind) for a, kind, b in added] == [("john(at)example.com", 0), ("John[at]example.com", 0)]
+    text = "call +49 30 1234567 (at)00493012345678 or (at)0049301234567"
+    assert personal_data.Document(text, personal_data.patterns(text)).skips == [(0, 2)]  # without a mailbox, the number counts
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL", 20)
     monkeypatch.setattr(vectors, "BLOCK", 60)
