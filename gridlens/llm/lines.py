@@ -163,17 +163,17 @@ class LineIndex:
         self._change(self._live().join(gone, "id", "left_semi").select("key", "id", F.lit(False).alias("present")))
 
     def _live(self) -> DataFrame:
-        every = self._read("references", self.REFERENCES, 1, self.batch)
-        if self.batch > 1:
-            every = every.groupBy("key", "id").agg(F.max_by("present", "batch").alias("present"))
-        return every.where("present").select("key", "id")
+        """``key`` and ``id`` of the references that hold, and the number ``n`` of documents: rows without an id are one each."""
+        every = self._read("references", self.REFERENCES, 1, self.batch).groupBy("key", "id").agg(
+            F.max_by("present", "batch").alias("present"), F.count("*").alias("rows"))
+        return every.where("present").select("key", "id", F.when(F.col("id").isNull(), F.col("rows")).otherwise(1).alias("n"))
 
     def _change(self, references: DataFrame) -> None:
         before = self.shared()
         n = self.batch + 1
         references.withColumn("batch", F.lit(n)).write.mode("overwrite").parquet(self._path("references", n))
         old, self.batch = self.batch, n
-        counts = self._live().groupBy("key").agg(F.count("*").alias("n_docs"), F.max("id").alias("keeper"))
+        counts = self._live().groupBy("key").agg(F.sum("n").alias("n_docs"), F.max("id").alias("keeper"))
         counts.where(F.col("n_docs") >= self.min_docs).write.mode("overwrite").parquet(self._path("shared", n))
         after = self.shared().select("key", F.lit(True).alias("now"))
         keys = before.select("key", F.lit(True).alias("then")).join(after, "key", "full")

@@ -129,6 +129,17 @@ def test_line_index_is_reversible(spark):
     assert texts(first) == before and index.shared().count() == 0
 
 
+def test_rows_that_repeat_an_id_count_as_one_document(spark):
+    shared, other = "x" * 45, "y" * 50
+    rows = [(1, shared)] * 3 + [(2, shared), (3, shared)] + [(None, other)] * 3 + [(4, other), (5, other)]
+    index = lines.LineIndex(spark, min_chars=40, min_docs=5)
+    index.insert(frame(spark, rows))
+    # Each document without an id counts.
+    assert [(r.n_docs, r.keeper) for r in index.shared().collect()] == [(5, 5)]
+    found = sorted((r.doc_id or 0, r.kept.n_dropped) for r in index.clean(frame(spark, rows)).collect())
+    assert found == [(0, 0)] * 3 + [(1, 0)] * 3 + [(2, 0), (3, 0), (4, 1), (5, 0)]
+
+
 def test_cuckoo_filter_keeps_every_key_until_deleted():
     keys = [random.Random(i).randbytes(16) for i in range(3000)]
     held = lines.Cuckoo(len(keys))
