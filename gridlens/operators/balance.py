@@ -124,12 +124,13 @@ def energy_balance(gen: DataFrame, load: DataFrame, prices: DataFrame, catalog:
 
     total_grid_load_mwh sums the slot loads so that it is comparable with summed
     generation; supply_ratio = generation / load (NULL for a NULL or zero load);
-    is_surplus = 1 when generation exceeds load.  ``by_type`` may pass in the
+    is_surplus = 1 when generation exceeds load.  A slot without a grid load is left
+    out altogether, its residual load too.  ``by_type`` may pass in the
     hourly generation per type when the caller needs it too, so it is built once.
     """
     if by_type is None:
         by_type = hourly_generation_by_type(latest_generation_by_hour(gen, settings))
-    load_slots = latest_consumption_by_hour(load, settings)
+    load_slots = latest_consumption_by_hour(load, settings).where(F.col("grid_load").isNotNull())
     load_h = load_slots.groupBy(*HOUR_KEY).agg(
         F.sum("grid_load").alias("total_grid_load_mwh"),
         F.avg("residual_load").alias("avg_residual_load_mwh"),
