@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, decontamination, hosts, language, lines, main_text, passages, personal_data, simhash, vectors
+from gridlens.llm import bpe, decontamination, hosts, language, lines, main_text, passages, personal_data, quality_rules, simhash, vectors
 from gridlens.llm.labelled_pages import LABELLED_PAGES
+from gridlens.session import fresh_dir
 
 #: The byte-level vocabulary file below the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -139,3 +140,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = passages.repeated_passages(_table(spark, folder, "documents"))
     words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return found.select("doc_id", words.alias("n_repeated"), "passages", "others")
+
+
+def quality_verdicts(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
+    """Quality measurements of each document and whether policy ``version`` keeps it.
+
+    The ledger is stored below the shared folder, with what each rule of the policy costs beside it.
+    """
+    path, policy = fresh_dir(spark, "quality"), quality_rules.POLICIES[version]
+    quality_rules.ledger(_table(spark, folder, "documents")).write.parquet(f"{path}/ledger")
+    stored = spark.read.parquet(f"{path}/ledger")
+    quality_rules.ablations(stored, policy).write.parquet(f"{path}/ablations")
+    return stored.select("doc_id", *(f"measurements.{x}" for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+                         (~quality_rules.passes(quality_rules.POLICIES[1])).alias("base_failed"),
+                         quality_rules.passes(policy).alias("kept"), "failures")
