@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, decontamination, hosts, language, lines, main_text, passages, personal_data, quality_rules, simhash, vectors
+from gridlens.llm import bpe, decontamination, hosts, language, lines, main_text, passages, personal_data, quality_rules, ranked_search, simhash, vectors
 from gridlens.llm.labelled_pages import LABELLED_PAGES
 from gridlens.session import fresh_dir
 
@@ -154,3 +154,8 @@ def quality_verdicts(spark: SparkSession, folder: str, version: int = 2) -> Data
     return stored.select("doc_id", *(f"measurements.{x}" for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
                          (~quality_rules.passes(quality_rules.POLICIES[1])).alias("base_failed"),
                          quality_rules.passes(policy).alias("kept"), "failures")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
