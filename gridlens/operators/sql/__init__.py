@@ -55,9 +55,10 @@ DEPENDS["event_mix_shift"] = ["clean_exports"]
 DEPENDS["green_streaks"] = ["energy_balance"]
 DEPENDS["missing_generation_types"] = ["landed_readings"]
 for _name in ["backfill_landed_chunks", "load_generation_year", "load_consumption_year", "load_prices_year",
-              "missing_series_report"]:
+              "missing_series_report", "warehouse_year"]:
     DEPENDS[_name] = ["landed_readings"]
 DEPENDS["export_to_raw_generation"] = ["clean_exports"]
+DEPENDS["source_reconciliation"] = ["clean_exports", "landed_readings"]
 DEPENDS["greenest_day_detail"] = ["energy_balance"]
 DEPENDS["energy_production_stacked"] = ["energy_balance"]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gridlens.functions import clock
 from gridlens.plans.writes import write_table
@@ -29,6 +29,13 @@ def export_readings(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame
         F.max_by("value", F.struct("file_name", "line_no")).alias("value"))
 
 
+def loaded_readings(readings: DataFrame) -> DataFrame:
+    """The exported readings that the raw tables take in: other consumption series need a grid load at their slot."""
+    alone = Window.partitionBy("area", "domain", "datetime")
+    has_load = F.max(F.col("series_name") == "grid_load").over(alone)
+    return readings.withColumn("_kept", (F.col("domain") != "consumption") | has_load).where("_kept").drop("_kept")
+
+
 def load_export_folder(spark: SparkSession, folder: str, catalog: DataFrame, tables: str, settings: Settings = DEFAULT) -> DataFrame:
     """Write ``generation``, ``consumption`` and ``prices`` below ``tables`` from the exports in ``folder``.
 

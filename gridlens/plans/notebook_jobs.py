@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlens.functions import clock
-from gridlens.operators import audits, market, quality, trends
-from gridlens.plans import jobs
+from gridlens.operators import audits, market, quality, reconciliation, trends
+from gridlens.plans import export_load, jobs, year_load
 from gridlens.plans.writes import write_table
 from gridlens.session import fresh_dir, shared_dir, use_utc
 from gridlens.settings import DEFAULT, Settings
@@ -249,6 +249,19 @@ def load_prices_year(spark, folder, year: int | None = None, table: str | None =
         .select(*warehouse.PRICE_COLUMNS)
 
 
+def load_warehouse_year(spark: SparkSession, folder: str, year: int = 2023, store: str | None = None,
+                        root: str | None = None) -> DataFrame:
+    """Load a year of all series into the raw tables at ``root``, except for areas with missing series.
+
+    Without a bronze ``store``, one is filled from all landed chunks first.
+    """
+    index, _, catalog = _landed(spark, folder)
+    if store is None:
+        store = fresh_dir(spark, "bronze")
+        backfill_landed_chunks(spark, folder, root=store)
+    return year_load.load_warehouse_year(spark, store, index, catalog, root or fresh_dir(spark, "raw"), year)
+
+
 def missing_series_report(spark, folder, year: int | None = None):
     index, _, catalog = _landed(spark, folder)
     readings, year = _year_readings(spark, folder, year)
@@ -257,6 +270,20 @@ def missing_series_report(spark, folder, year: int | None = None):
     return warehouse.missing_series_report(readings, index, rows, year)
 
 
+def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare landed chunks, CSV exports and warehouse tables slot by slot, by area, series and month."""
+    index, payloads, catalog = _landed(spark, folder)
+    gen, load, price, _ = jobs._inputs(spark, folder)
+    landed = chunks.landed_readings(index, payloads, catalog, extra=("chunk_start_ms",)).where("domain <> 'unknown'")
+    exported = export_load.loaded_readings(export_load.export_readings(tables.export_lines(spark, folder)))
+    stored = reconciliation.warehouse_values(gen, load, price, tables.CONSUMPTION_SERIES, tables.PRICE_SERIES)
+    at = F.col("datetime").alias("timestamp_utc")
+    return reconciliation.reconcile_sources({
+        "chunk": landed.select("area", "series_name", at, "value", F.struct("landed_at", "chunk_start_ms").alias("version")),
+        "export": exported.select("area", "series_name", at, "value", F.struct(F.lit(None).cast("timestamp"), F.lit(None).cast("bigint")).alias("version")),
+        "warehouse": stored.withColumn("version", F.struct("loaded_at", F.lit(None).cast("bigint")))})
+
+
 def chunk_landing_audit(spark, folder):
     index, payloads, _ = _landed(spark, folder)
     return chunks.chunk_landing_audit(index, payloads)
