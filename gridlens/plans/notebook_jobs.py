@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlens.functions import clock
-from gridlens.operators import audits, market, quality, reconciliation, trends
+from gridlens.operators import audits, forecast, market, quality, reconciliation, trends
 from gridlens.plans import export_load, jobs, year_load
 from gridlens.plans.writes import write_table
 from gridlens.session import fresh_dir, shared_dir, use_utc
@@ -385,3 +385,18 @@ def price_from_residual_load_model(spark, folder, cutoff=None):
     stored = spark.read.parquet(f"{run}/predictions")
     trends.price_model_error(stored).write.mode("overwrite").parquet(f"{run}/test_error")
     return stored
+
+
+def green_hour_forecast(spark: SparkSession, folder: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Residual load forecast 12 hours ahead, for dates from ``cutoff`` on (by default the last fifth of all dates).
+
+    The forecast and its error are recorded below the shared folder.
+    """
+    _, load, _, _ = jobs._inputs(spark, folder)
+    shared_dir(spark)
+    hours = forecast.residual_hours(load).checkpoint()
+    run = fresh_dir(spark, "green-hours")
+    write_table(forecast.forecast_residual_load(hours, cutoff or forecast.default_cutoff(hours)), f"{run}/forecast")
+    stored = spark.read.parquet(f"{run}/forecast")
+    forecast.forecast_errors(stored).write.parquet(f"{run}/errors")
+    return stored
