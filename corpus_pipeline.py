@@ -18,8 +18,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def accepted_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose language is recognised, and note it where ``lang`` is missing."""
-    found = language.identify(docs, language.train(docs.where(~queries.held_out())))
+    """Keep the documents whose language is recognised, and note it where ``lang`` is missing.
+
+    Languages are learned from the labelled documents.  If none is labelled, none can be recognised, and all stay.
+    """
+    model = language.train(docs.where(~queries.held_out()))
+    if set(model.languages) <= {language.UNDETERMINED}:
+        return docs.select(*COLUMNS)
+    found = language.identify(docs, model)
     found = found.where("language.accepted").withColumn("lang", F.coalesce("lang", "language.lang"))
     return found.select(*COLUMNS)
 
