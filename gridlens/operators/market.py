@@ -1,17 +1,16 @@
 """Slot-level market frame from the CSV exports, and the analyses built on it.
 
 The market frame puts generation, consumption and the bidding-zone price of
-each (area, UTC slot) side by side.  It is built with a single aggregation
-keyed on (area, timestamp_utc) over the cleaned export rows of all three file
-kinds: conditional aggregates pivot the series into columns and presence flags
-express the inner join of generation with consumption and the left join of
-prices, so the whole frame costs one shuffle.
+each (area, UTC slot) side by side.  Each export line gives one row with a column for
+each series, and a single aggregation keyed on (area, timestamp_utc) puts the lines
+of all three file kinds together: presence flags express the inner join of
+generation with consumption and the left join of prices, so the whole frame costs
+one shuffle of one row for each line.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -19,6 +18,7 @@ from gridlens.functions import clock
 from gridlens.functions.numeric import count_when, ratio
 from gridlens.session import shared_dir
 from gridlens.settings import DEFAULT, Settings
+from gridlens.sources.exports import parse_value
 from gridlens.sources.tables import CONSUMPTION_SERIES, GENERATION_TYPES
 
 MARKET_COLUMNS = ["area", "timestamp_utc", *GENERATION_TYPES, *CONSUMPTION_SERIES,
@@ -28,27 +28,26 @@ RECORD_DAY_SOURCES = ["photovoltaics", "wind_onshore", "wind_offshore", "lignite
 EVENT_SOURCES = ["nuclear", "lignite", "hard_coal", "fossil_gas", "wind_onshore", "photovoltaics"]
 
 
-def market_frame(clean: DataFrame) -> DataFrame:
-    """Wide quarter-hour frame: generation and consumption (inner join) with the price (left join).
+def market_frame(lines: DataFrame) -> DataFrame:
+    """Wide quarter-hour frame: generation and consumption (inner join) with the price (left join), from parsed export lines.
 
     re_share = (wind onshore + wind offshore + photovoltaics) / grid load, NULL if
     a term is NULL or the load is 0; is_surplus = re_share > 1 (false when NULL).
     When a slot occurs twice in one kind and area, the later line wins.  Lines
     whose start time can't be read are left out.
     """
-    kind, series = F.col("kind"), F.col("series")
+    kind = F.col("kind")
     # Later line wins; the file-name hash only breaks exact ties deterministically.
     order = F.col("line_no") * F.lit(1024) + F.pmod(F.xxhash64("file_name"), F.lit(1024))
-    rows = clean.where("timestamp_utc is not null").select("area", "timestamp_utc", kind, series, "value", order.alias("_o"))
-
-    def pick(kind_name, cond):
-        return F.max_by(F.col("value"), F.when((kind == kind_name) & cond, F.col("_o")))
-
-    aggs = [pick("generation", series == t).alias(t) for t in GENERATION_TYPES]
-    aggs += [pick("consumption", series == c).alias(c) for c in CONSUMPTION_SERIES]
-    aggs += [pick("prices", series.startswith("bidding_zone")).alias("price_eur_mwh"),
-             F.max((kind == "generation").cast("int")).alias("_gen"),
-             F.max((kind == "consumption").cast("int")).alias("_cons")]
+    columns = {"generation": GENERATION_TYPES, "consumption": CONSUMPTION_SERIES, "prices": ["price_eur_mwh"]}
+    zone = F.get(F.filter("names", lambda x: x.startswith("bidding_zone")), F.lit(0))
+    place = lambda name: F.array_position("names", zone if name == "price_eur_mwh" else F.lit(name)) - 1
+    rows = lines.where("timestamp_utc is not null").select("area", "timestamp_utc", kind, "names", F.transform("fields", parse_value).alias("_v"), order.alias("_o"))
+    rows = rows.select("area", "timestamp_utc", "kind", "_o", *[F.when(kind == k, F.get("_v", place(name))).alias(name)
+                                                                for k, names in columns.items() for name in names])
+
+    aggs = [F.max_by(name, F.when(kind == k, F.col("_o"))).alias(name) for k, names in columns.items() for name in names]
+    aggs += [F.max((kind == "generation").cast("int")).alias("_gen"), F.max((kind == "consumption").cast("int")).alias("_cons")]
     wide = rows.groupBy("area", "timestamp_utc").agg(*aggs).where((F.col("_gen") == 1) & (F.col("_cons") == 1))
     share = ratio(F.col("wind_onshore") + F.col("wind_offshore") + F.col("photovoltaics"), F.col("grid_load"))
     return wide.select(
@@ -251,23 +250,23 @@ def share_price_sample(m: DataFrame, n: int = 8000, seed: int = 42) -> DataFrame
     """A seeded uniform sample of exactly min(n, complete rows) complete (re_share, price) rows.
 
     Rows are ranked by a seeded 64-bit hash of their key: a random permutation
-    that does not depend on partitioning.  Since the hash is uniform, a cut-off
-    that keeps a little more than n rows is known in advance; only those
-    candidates take part in the final top-n, so no task ever holds more than
-    about n rows, however large the input.
+    that does not depend on partitioning.  They are computed once and counted by the
+    first 16 bits of the hash, which tells where the n-th row lies.  All rows before
+    that are taken as they are; only its own share, 1 in 65,536 rows, is sorted.
     """
-    complete = m.where(F.col("re_share").isNotNull() & F.col("price_eur_mwh").isNotNull())
+    shared_dir(m.sparkSession)
     h = F.xxhash64(F.lit(seed), F.col("area"), F.col("timestamp_utc"))
-    out = ["area", "timestamp_utc", "re_share", "price_eur_mwh", _surplus_label().alias("surplus_label")]
-    total = complete.count()
-    if total <= n:
-        return complete.select(*out)
-    keep = min(1.0, (n + 6 * math.sqrt(n) + 100) / total)
-    cutoff = int(-(2 ** 63) + keep * (2 ** 64 - 1))
-    candidates = complete.where(h <= F.lit(cutoff)) if keep < 1.0 else complete
-    if keep < 1.0 and candidates.count() < n:
-        candidates = complete
-    return candidates.orderBy(h, "area", "timestamp_utc").limit(n).select(*out)
+    rows = m.where(F.col("re_share").isNotNull() & F.col("price_eur_mwh").isNotNull()).select(
+        "area", "timestamp_utc", "re_share", "price_eur_mwh", _surplus_label().alias("surplus_label"), h.alias("_h")).checkpoint()
+    part = F.shiftright("_h", 48)
+    chosen = rows
+    for at, count in sorted(map(tuple, rows.groupBy(part).count().collect())):
+        if count > n:
+            last = rows.where(part == at).orderBy("_h", "area", "timestamp_utc").limit(n)
+            chosen = rows.where(part < at).union(last)
+            break
+        n -= count
+    return chosen.drop("_h")
 
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

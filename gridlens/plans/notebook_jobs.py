@@ -39,7 +39,7 @@ def parsed_export_lines(spark: SparkSession, folder: str, settings: Settings = D
 
 
 def market_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return market.market_frame(clean_exports(spark, folder))
+    return market.market_frame(parsed_export_lines(spark, folder))
 
 
 def _reused_market_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +186,10 @@ def select_chunks(spark, folder, start=None, end=None):
 
 def backfill_landed_chunks(spark: SparkSession, folder: str, start=None, end=None,
                            root: str | None = None) -> DataFrame:
-    """Decode landed chunks of [start, end] and merge them into the bronze store at ``root``."""
+    """Decode landed chunks of [start, end] and merge them into the bronze store at ``root``.
+
+    Undecodable bodies are skipped; ``bronze.undecodable_chunks`` counts them.
+    """
     index, payloads, catalog = _landed(spark, folder)
     if start is None or end is None:
         lo, hi = landed_span(payloads)
@@ -194,10 +197,6 @@ def backfill_landed_chunks(spark: SparkSession, folder: str, start=None, end=Non
     root = root or fresh_dir(spark, "bronze")
     selected = payloads.join(chunks.select_chunks(index, start, end), chunks.CHUNK_KEY, "left_semi")
     bronze.write_bronze(spark, selected, root, catalog)
-    # Undecodable bodies are skipped; their count per series is kept beside the store
-    # ("_" folders are not read as store data).
-    chunks.undecodable_chunks(chunks.latest_copies(selected)).write.mode("overwrite").parquet(
-        f"{root}/_undecodable")
     lo_ts = dt.datetime.fromtimestamp(chunks.epoch_ms(start) / 1000, dt.timezone.utc)
     hi_ts = dt.datetime.fromtimestamp(chunks.epoch_ms(end) / 1000, dt.timezone.utc)
     return bronze.read_bronze(spark, root).where(F.col("datetime").between(F.lit(lo_ts), F.lit(hi_ts))) \

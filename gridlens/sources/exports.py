@@ -8,6 +8,10 @@ with thousands commas.  Everything is read as text and typed explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import cache
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gridlens.functions import clock
@@ -16,6 +20,8 @@ from gridlens.settings import DEFAULT, Settings
 WALL_FORMAT = "MMM d, yyyy h:mm a"
 # Value texts that stand for a missing value.
 MISSING_TEXTS = ["-", "nan", "None"]
+#: Header text that is broadcast at most; a file has about 1,000 characters of it.
+HEADER_CHARS = 32_000_000
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
@@ -55,6 +61,20 @@ def parse_value(text):
     return F.when(~t.isin(*MISSING_TEXTS) & plain.rlike(DECIMAL), plain.cast("double"))
 
 
+@cache
+def _days_with_repeated_hours(zone: str) -> list[str]:
+    """Days from 1970 to 2100 on which the clocks of a zone go back, as the exports write them."""
+    days = [dt.datetime(1970, 1, 1, tzinfo=ZoneInfo(zone)) + dt.timedelta(days=i) for i in range(365 * 130)]
+    months = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+    return [f"{months[a.month - 1]} {a.day}, {a.year}" for a, b in zip(days, days[1:]) if b.utcoffset() < a.utcoffset()]
+
+
+def _broadcast_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """``headers``, sent to every task if they are small, so that the lines need not be shuffled to meet them."""
+    size = lines.where(F.col("line_no") == 1).agg(F.sum(F.length("line"))).first()[0] or 0
+    return F.broadcast(headers) if size <= HEADER_CHARS else headers
+
+
 def export_lines_parsed(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Data lines with their file's series names, wall times and UTC start.
 
@@ -69,7 +89,7 @@ def export_lines_parsed(lines: DataFrame, settings: Settings = DEFAULT) -> DataF
     values = F.slice("_f", 3, F.greatest(F.size("_f") - 2, F.lit(0)))
     header = split.where(F.col("line_no") == 1).select(
         "file_name", F.transform(values, normalize_header).alias("names"))
-    data = split.where(F.col("line_no") > 1).join(header, "file_name", "left")
+    data = split.where(F.col("line_no") > 1).join(_broadcast_headers(lines, header), "file_name", "left")
     seg = F.split("file_name", "/")
     start_wall = parse_wall(F.col("_f")[0])
     d = data.select(
@@ -85,17 +105,16 @@ def export_lines_parsed(lines: DataFrame, settings: Settings = DEFAULT) -> DataF
     gap_snapped = first - (F.col("start_wall") - F.date_trunc("hour", F.col("start_wall")))
     one_hour = F.expr("INTERVAL 1 HOUR")
     ambiguous = clock.wall_time(first + one_hour, settings.zone) == F.col("start_wall")
-    # Occurrence of a wall time within its file, in line order.  The window key
-    # (file, wall time) holds one row per line except in the repeated autumn
-    # hour, where it holds two, so no partition grows with the file; lines whose
-    # time does not parse each form their own group.
+    d = d.withColumn("timestamp_utc", F.when(in_gap, gap_snapped).otherwise(first))
+    # Only on the day the clocks go back can a time come twice, so only that day's lines are numbered.
+    # A zero before a number would hide the day, so such lines are looked at too.
+    text = F.trim("start_text")
+    repeating = F.coalesce(F.substring_index(text, " ", 3).isin(_days_with_repeated_hours(settings.zone)) | text.contains(" 0"), F.lit(False))
     unparsed = F.when(F.col("start_wall").isNull(), F.col("line_no"))
-    occ = F.row_number().over(Window.partitionBy("file_name", "start_wall", unparsed).orderBy("line_no"))
-    d = d.withColumn("_first", F.when(in_gap, gap_snapped).otherwise(first)).withColumn(
-        "_amb", ambiguous).withColumn("_occ", occ)
-    later = F.col("_amb") & (F.col("_occ") > 1)
-    ts = F.when(later, F.col("_first") + one_hour).otherwise(F.col("_first"))
-    return d.withColumn("timestamp_utc", ts).drop("_first", "_amb", "_occ")
+    place = F.row_number().over(Window.partitionBy("file_name", "start_wall", unparsed).orderBy("line_no"))
+    later = d.where(repeating).withColumn("_later", ambiguous & (place > 1)).withColumn(
+        "timestamp_utc", F.when(F.col("_later"), F.col("timestamp_utc") + one_hour).otherwise(F.col("timestamp_utc")))
+    return d.where(~repeating).unionByName(later.drop("_later"))
 
 
 def clean_export_file(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

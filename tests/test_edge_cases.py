@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.functions import clock
-from gridlens.operators import balance, dedupe, mix, reports, staging
+from gridlens.operators import balance, dedupe, market, mix, reports, staging
 from gridlens.sources import exports, tables
 
 UTC = dt.timezone.utc
@@ -187,3 +187,14 @@ def test_not_null_rule_fails_on_nulls(spark):
     quality.require_not_null(df, ["energy_type"], "t")
     with pytest.raises(quality.ConstraintViolated):
         quality.require_not_null(df, ["timestamp_utc", "energy_type"], "t")
+
+
+def test_event_mix_compares_both_windows(spark):
+    # Made-up output of one area: nuclear ends between the windows, lignite doubles.
+    rows = [("Z1", "generation", dt.datetime(2023, 4, day, hour), series, value)
+            for day, values in ((14, {"nuclear": 10.0, "lignite": 30.0, "biomass": 99.0}), (15, {"lignite": 1000.0}), (16, {"nuclear": None, "lignite": 60.0}))
+            for series, value in values.items() for hour in (0, 23)]
+    clean = spark.createDataFrame(rows, "area string, kind string, start_wall timestamp_ntz, series string, value double")
+    found = {(r.phase, r.energy_type): (r.mean_mwh, r.share) for r in market.event_mix_shift(clean).collect()}
+    assert found["before", "nuclear"] == (10.0, 0.25) and found["before", "lignite"] == (30.0, 0.75)
+    assert found["after", "lignite"] == (60.0, 1.0) and found["after", "nuclear"] == (None, None)

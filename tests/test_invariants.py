@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import balance, mix
 from gridlens.plans import incremental, jobs, notebook_jobs
 from gridlens.sources import chunks, tables
+from gridlens.sources.bronze import undecodable_chunks
 from gridlens.streaming import chunks as stream_chunks
 from gridlens.streaming import hourly
 from tests.staging_files import cut_points, land
@@ -152,7 +153,7 @@ def test_csv_round_trip_is_exact(spark, folder):
 def test_backfill_counts_undecodable_bodies(spark, sf001):
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "bronze")
     notebook_jobs.backfill_landed_chunks(spark, sf001, root=root)
-    counted = spark.read.parquet(f"{root}/_undecodable").agg(F.sum("undecodable")).first()[0]
+    counted = undecodable_chunks(spark, root).agg(F.sum("undecodable")).first()[0]
     payloads = tables.chunk_payloads(spark, sf001)
     bad = chunks.latest_copies(payloads).where(chunks.undecodable(F.col("body"))).count()
     assert counted == bad

@@ -39,12 +39,14 @@ def test_fact_shuffles_each_input_once(no_aqe, sf001):
     assert all(e.startswith("area") and "date" in e and "hour_berlin" in e for e in exchanges)
 
 
-def test_market_frame_shuffles_lines_once_before_the_pivot(no_aqe, sf001):
+def test_market_frame_shuffles_each_line_once(no_aqe, sf001):
     plan = physical(notebook_jobs.market_frame(no_aqe, sf001))
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert any(k.startswith("area") and "timestamp_utc" in k for k in keys)
-    assert "SortMergeJoin" not in plan
-    assert sum(1 for k in keys if k.startswith("file_name") and "start_wall" in k) == 1
+    assert sum(1 for k in keys if k.startswith("area") and "timestamp_utc" in k) == 1
+    assert "SortMergeJoin" not in plan and "Generate" not in plan
+    # Besides the pivot, only the lines of days with a repeated hour move.
+    others = [part for part in plan.split("Exchange ")[1:] if part.startswith("hashpartitioning(file_name")]
+    assert len(keys) == 2 and len(others) == 1 and re.search(r"Filter [^\n]*substring_index", others[0])
 
 
 def test_year_filter_reaches_the_scan(spark, sf001):
