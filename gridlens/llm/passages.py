@@ -32,7 +32,9 @@ GRAM = 25
 #: Shortest passage: any two of this length have a minimiser in common.
 SHORTEST = 2 * GRAM
 _BASE = 0x9E3779B97F4A7C15
-_KEY_BYTES = 8 + 4 * GRAM
+#: Bytes of each stretch's hash, of the eight that it has.
+_SHORT = 6
+_KEY_BYTES = 8 + _SHORT * (GRAM + 1)
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +50,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Word positions of the kept suffixes, and the key of each.
 
-    A key holds the minimiser's hash, then a 16-bit hash of each word to its right and of each to its left.
+    A key holds the minimiser's hash, then 48 bits of the hash of each stretch of ``SHORTEST`` words around it, the one
+    that begins with it first.  Stretches that the text has no room for are zero.
     """
     words = text.lower().split()
     n = len(words)
@@ -60,11 +63,13 @@ def suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     grams = (sums[GRAM:] - sums[:-GRAM]) * down[:n - GRAM + 1]
     grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     at = np.unique(sliding_window_view(grams, GRAM).argmin(axis=1) + np.arange(n - 2 * GRAM + 2))
-    near = np.zeros(n + 2 * GRAM, np.uint16)
-    near[GRAM:-GRAM] = (hashes >> np.uint64(40)).astype(np.uint16) | np.uint16(1)
-    step = np.arange(GRAM)
-    right, left = near[at[:, None] + 2 * GRAM + step], near[at[:, None] + GRAM - 1 - step]
-    return at, np.concatenate([np.ascontiguousarray(x).view(np.uint8).reshape(len(at), -1) for x in (grams[at], right, left)], axis=1)
+    whole = (sums[SHORTEST:] - sums[:-SHORTEST]) * down[:n - SHORTEST + 1]
+    whole = (whole ^ (whole >> np.uint64(32))) * np.uint64(0x94D049BB133111EB) | np.uint64(1 << 63)
+    start = at[:, None] - np.arange(GRAM + 1)
+    fits = (start >= 0) & (start < len(whole))
+    around = np.where(fits, whole[np.where(fits, start, 0)], np.uint64(0)).astype("<u8")
+    short = np.ascontiguousarray(around).view(np.uint8).reshape(len(at), -1, 8)[:, :, -_SHORT:]
+    return at, np.concatenate([grams[at].copy().view(np.uint8).reshape(len(at), 8), short.reshape(len(at), -1)], axis=1)
 
 
 def matches(keys: np.ndarray, docs: np.ndarray, at: np.ndarray, parted: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
@@ -76,22 +81,16 @@ def matches(keys: np.ndarray, docs: np.ndarray, at: np.ndarray, parted: np.ndarr
     """
     order = np.argsort(docs, kind="stable")
     keys, docs, at, parted = keys[order], docs[order], at[order], parted[order]
-    right, left = (np.ascontiguousarray(x).view(np.uint16) for x in (keys[:, 8:8 + 2 * GRAM], keys[:, 8 + 2 * GRAM:]))
-    up, down = _powers(GRAM + 1)
-    hashes = keys[:, :8].copy().view(np.uint64).ravel()
-    for k in range(GRAM):
-        hashes += right[:, k] * up[k + 1]
+    grams = keys[:, :8].copy().view(np.uint64).ravel()
+    stretches = np.zeros((len(docs), GRAM + 1, 8), np.uint8)
+    stretches[:, :, -_SHORT:] = keys[:, 8:].reshape(len(docs), GRAM + 1, _SHORT)
+    stretches = stretches.view("<u8")[:, :, 0]
     first, last = np.full(len(docs), -1), np.full(len(docs), -1)
     others, rest = [np.zeros(len(docs), np.int64) for _ in range(2)], []
     for before in range(GRAM + 1):
-        # The stretch moves by one word to the left; a zero stands for no word.
-        fits = np.ones(len(docs), bool)
-        if before:
-            hashes += left[:, before - 1] * down[before] - right[:, GRAM - before] * up[GRAM - before + 1]
-            fits &= left[:, before - 1] > 0
-        if before < GRAM:
-            fits &= right[:, GRAM - before - 1] > 0
-        rows = np.flatnonzero(fits)
+        # The minimiser and the stretch around it together tell whether two stretches are the same.
+        hashes = stretches[:, before] ^ (grams >> np.uint64(1))
+        rows = np.flatnonzero(stretches[:, before])
         rows = rows[np.argsort(hashes[rows], kind="stable")]
         new = np.ones(len(rows), bool)
         new[1:] = hashes[rows[1:]] != hashes[rows[:-1]]

@@ -51,3 +51,11 @@ def test_passages_around_a_line_of_many_documents(spark, many_partitions, size):
     found = {r.doc_id: r for r in passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert {i: [tuple(p) for p in r.passages] for i, r in found.items()} == stretches
     assert stretches[700] == [(20, 35 + size)] and all(r.others and set(r.others) <= others[i] for i, r in found.items())
+
+
+def test_a_template_with_one_word_of_its_own_is_no_passage(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(4000)]
+    before, after = draw.choices(words, k=30), draw.choices(words, k=30)
+    texts = [(i, " ".join([*before, word, *after])) for i, word in enumerate(dict.fromkeys(words))]
+    assert passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).count() == 0
