@@ -9,13 +9,16 @@ article is not.
 
 The potentials are trained on labelled pages: elements marked ``data-main="1"``
 or ``"0"``, which holds for everything below them.  A null or empty page, and one
-without main text, gives the empty text.
+without main text, gives the empty text.  Broken markup takes no longer than other
+markup of its length.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from math import exp, log1p
 
 import numpy as np
@@ -42,10 +45,12 @@ OTHER_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination paywall popup "
                         "promo promoted promotion recommended related replies reply respond search share sharing sidebar signup "
                         "social sponsor sponsored subscribe tags toolbar widget".split())
-_PART = re.compile(
-    r"(?P<text>[^<]+)|<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|head(?=\s*>.*?</head))\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>?|<[a-zA-Z][^>]*(?P<cut>>|\Z)|(?P<sign><)",
-    re.S | re.I)
+_PART = (
+    r"(?P<text>[^<]+)|<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe{})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>?|<[a-zA-Z][^>]*(?P<cut>>|\Z)|(?P<sign><)")
+#: A head is left out as a whole, but only where its end follows.
+_BEFORE_HEAD_END, _AFTER_HEAD_END = (re.compile(_PART.format(head), re.S | re.I) for head in (r"|head(?=\s*>)", ""))
+_HEAD_END = re.compile("</head", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARK = re.compile(r"""\bdata-main\s*=\s*["']?([01])""")
 _SPACE = re.compile(r"\s+")
@@ -53,6 +58,18 @@ FEATURES = ("always", "main element", "main word", "other element", "other word"
             "short text", "long text", "sentences", "mostly links")
 
 
+def _parts(source: str) -> Iterator[re.Match]:
+    """Texts, tags and what lies between them, in page order."""
+    at, head_end = 0, max((m.start() for m in _HEAD_END.finditer(source)), default=0)
+    if head_end:
+        for part in _BEFORE_HEAD_END.finditer(source):
+            if part.start() >= head_end:
+                break
+            yield part
+            at = part.end()
+    yield from _AFTER_HEAD_END.finditer(source, at)
+
+
 class Page:
     """Blocks of a page in page order; parents come before their children.
 
@@ -62,8 +79,16 @@ class Page:
     def __init__(self, source: str):
         self.parent, self.tags, self.attributes = [-1], ["html"], [""]
         self.texts: list[list] = []  # block, text, whether it is in a link
-        stack, links, fresh = [("html", 0)], 0, True
-        for part in _PART.finditer(source):
+        # Open elements: tag, block, and the places of the innermost scope and of the innermost scope or list around them.
+        stack, links, fresh = [("html", 0, 0, 0)], 0, True
+        places = defaultdict(list)  # of the open elements of each tag
+
+        def close(first: int) -> None:
+            for tag, *_ in stack[first:]:
+                places[tag].pop()
+            del stack[first:]
+
+        for part in _parts(source):
             kind = part.lastgroup
             if kind == "text" or kind == "sign":
                 block = stack[-1][1]
@@ -85,27 +110,25 @@ class Page:
                 links = max(0, links + (-1 if part["end"] else 1)) if tag == "a" else links
             elif part["end"]:
                 fresh = True
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] == tag:
-                        del stack[k:]
-                        links = 0
-                        break
+                if places[tag]:
+                    close(places[tag][-1])
+                    links = 0
             else:
                 fresh = True
                 if tag in VOID:
                     continue
                 closes = {"p"} if tag in _CLOSES_P else _SIBLINGS.get(tag, ())
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] in closes:
-                        del stack[k:]
-                        break
-                    if stack[k][0] in _SCOPES or (stack[k][0] in ("ul", "ol", "dl") and tag in _SIBLINGS):
-                        break
+                first = max((places[other][-1] for other in closes if places[other]), default=0)
+                if first and first >= stack[-1][3 if tag in _SIBLINGS else 2]:
+                    close(first)
                 self.parent.append(-1 if stack[-1][0] in ("html", "body") else stack[-1][1])
                 self.tags.append(tag)
                 self.attributes.append(part["attributes"])
                 if not part["attributes"].endswith("/") or tag not in ("path", "use"):
-                    stack.append((tag, len(self.tags) - 1))
+                    place, (*_, scope, group) = len(stack), stack[-1]
+                    places[tag].append(place)
+                    stack.append((tag, len(self.tags) - 1, place if tag in _SCOPES else scope,
+                                  place if tag in _SCOPES or tag in ("ul", "ol", "dl") else group))
         self.texts = [(block, _SPACE.sub(" ", html.unescape("".join(text))).strip(), linked) for block, text, linked in self.texts]
 
     def features(self) -> list[list[int]]:
