@@ -1,6 +1,6 @@
 """URL filtering by rules and by the reputation of hosts.
 
-Labelled pages give each host a count of unwanted pages.  Few labels say little,
+Pages with a known outcome give each host a count of unwanted pages.  Few labels say little,
 so a host's share is shrunk towards that of its registered domain, which is
 shrunk towards its suffix, and that towards all pages: beta-binomial priors whose
 strength is estimated from how much the shares at each level differ.  A host is
@@ -91,16 +91,21 @@ def _posterior(level: DataFrame) -> DataFrame:
     return level.withColumn("weight", F.col("n") + strength).withColumn("share", (F.col("bad") + strength * F.col("prior")) / F.col("weight"))
 
 
-def judge(pages: DataFrame, rules: dict[str, str], outcome: Column, limit: float = 0.5, url_col: str = "url",
+def judge(pages: DataFrame, rules: dict[str, str], outcome: Column | None = None, limit: float = 0.5, url_col: str = "url",
           id_col: str = "page_id") -> DataFrame:
     """``id_col``, ``host``, ``path``, the fitting ``rule`` and the ``verdict``: the rule's, else by reputation.
 
-    ``outcome`` says of a page whether it is unwanted; null where nobody knows.
+    ``outcome`` says of a page whether it is unwanted; null where nobody knows.  Without it, hosts are known by their
+    pages that a rule has settled.
     """
-    sites = pages.select(F.col(id_col), host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path"), outcome.alias("unwanted"))
-    rated = reputation(sites).select("host", (F.col("bound") > limit).alias("bad")).checkpoint()
-    verdict = F.when(F.col("bad"), "block").otherwise("allow")
+    site, start = host(F.col(url_col)), path(F.col(url_col))
+    settled = F.lit(None).cast("string")
     for rule, says in rules.items():
-        verdict = F.when(F.col("rule") == rule, says).otherwise(verdict)
-    return sites.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)).join(rated, "host", "left").select(
-        id_col, "host", "path", "rule", verdict.alias("verdict"))
+        settled = F.when(F.col("rule") == rule, says).otherwise(settled)
+    known = F.lit(None).cast("boolean") if outcome is None else outcome
+    sites = pages.select(F.col(id_col), site.alias("host"), start.alias("path"), fitting_rule(site, start, rules).alias("rule"), known.alias("unwanted"))
+    if outcome is None:
+        sites = sites.withColumn("unwanted", settled == "block")
+    rated = reputation(sites).select("host", (F.col("bound") > limit).alias("bad")).checkpoint()
+    return sites.join(rated, "host", "left").select(
+        id_col, "host", "path", "rule", F.coalesce(settled, F.when(F.col("bad"), "block").otherwise("allow")).alias("verdict"))

@@ -21,9 +21,6 @@ VOCABULARY = "byte_bpe_50k.json"
 
 #: Verdicts for parts of the web that are settled by hand: host, subdomains included, and start of the path.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Words in an address that mark a page as unwanted.
-UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
-
 #: Texts with a digit that the personal-data model learns from, by hash of their id, and the longest one drawn.
 PERSONAL_DATA_SAMPLE, PERSONAL_DATA_LONGEST = 500, 20_000
 
@@ -104,11 +101,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page by rule, else by its host's share of pages with unwanted words in the address."""
-    pages = _table(spark, folder, "pages")
-    address = F.concat(hosts.host(F.col("url")), hosts.path(F.col("url")))
-    outcome = F.when(address != "", address.rlike(r"(^|[^a-z])(" + "|".join(UNWANTED_WORDS) + r")([^a-z]|$)"))
-    return hosts.judge(pages, URL_RULES, outcome)
+    """Allow or block each page by rule, else by how the rules judge the pages of its host, domain and suffix."""
+    return hosts.judge(_table(spark, folder, "pages"), URL_RULES)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
