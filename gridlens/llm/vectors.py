@@ -3,9 +3,11 @@
 Each half of the unit vectors has a codebook of its own; a pair of codewords is
 a cell of the product grid, and every vector lies in the cell of its nearest
 codewords.  A search walks the grid in order of the least distance at which a
-cell can hold anything (multi-sequence traversal) and stops once that exceeds
-the distance of the wanted similarity, so no link is missed.  What it meets is
-verified in double precision.
+cell can hold anything (multi-sequence traversal) and stops at the distance within
+which the target recall is reached; with a recall of one, that is the distance of
+the wanted similarity itself, and no link can be missed.  What a search meets is
+verified in double precision.  Tables of a few thousand vectors lie in one cell, so
+that all links are found there.
 
 Only vectors with the same label are compared.  A null label, and a vector that
 is null, empty, zero or holds a null or non-finite component, links with
@@ -67,6 +69,22 @@ class MultiIndex:
         size = len(self.books[1])
         return a * size + b, [self._walk(x, y, reach, size) for x, y in zip(left, right)]
 
+    def reach(self, units: np.ndarray, similarity: float, recall: float, seed: int = 7) -> float:
+        """Squared distance at which a search can stop and still meet the share ``recall`` of vectors at ``similarity``.
+
+        It is measured on partners made for ``units``: each at just that similarity, in a random direction.
+        """
+        if recall >= 1 or units.shape[1] < 2:
+            return 2 - 2 * similarity
+        aside = np.random.default_rng(seed).normal(size=units.shape)
+        aside -= (aside * units).sum(axis=1, keepdims=True) * units
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        partners, bounds = similarity * units + (1 - similarity ** 2) ** 0.5 * aside, np.zeros(len(units))
+        for k, half in enumerate((slice(None, self.half), slice(self.half, None))):
+            home, _ = self._bounds(partners[:, half], k)
+            bounds += self._bounds(units[:, half], k)[1][np.arange(len(units)), home]
+        return float(np.quantile(bounds, recall))
+
     @staticmethod
     def _walk(left: np.ndarray, right: np.ndarray, reach: float, size: int) -> list[int]:
         rows, columns = left.argsort(kind="stable"), right.argsort(kind="stable")
@@ -120,8 +138,11 @@ def _verify(similarity: float):
 
 
 def near_duplicates(table: DataFrame, similarity: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
-                    label_col: str = "label") -> DataFrame:
-    """``id_col``, its number of direct links ``n_links``, and ``component``, the smallest id it reaches."""
+                    label_col: str = "label", recall: float = 0.999) -> DataFrame:
+    """``id_col``, its number of direct links ``n_links``, and ``component``, the smallest id it reaches.
+
+    ``recall`` is the share of links at exactly ``similarity`` that a search has to meet; closer ones are met more often.
+    """
     spark = table.sparkSession
     shared_dir(spark)
     prepare_workers(spark)
@@ -132,8 +153,10 @@ def near_duplicates(table: DataFrame, similarity: float = 0.98, id_col: str = "v
     copies = every.where(usable).groupBy(*key).agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")).checkpoint()
     links = None
-    for size, n in copies.groupBy(F.size("vector")).count().collect():
-        found = _links(copies.where(F.size("vector") == size), n, similarity)
+    # Labels are searched apart, so the largest one decides how fine the grid is.
+    lengths = copies.groupBy(F.size("vector").alias("length"), "label").count().groupBy("length").agg(F.max("count"))
+    for size, n in lengths.collect():
+        found = _links(copies.where(F.size("vector") == size), n, similarity, recall)
         links = found if links is None else links.union(found)
     if links is None:
         return every.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
@@ -146,13 +169,14 @@ def near_duplicates(table: DataFrame, similarity: float = 0.98, id_col: str = "v
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component", "id").alias("component"))
 
 
-def _links(copies: DataFrame, n: int, similarity: float) -> DataFrame:
-    """Counts of near vectors, and links that connect them, for vectors of one length."""
+def _links(copies: DataFrame, n: int, similarity: float, recall: float) -> DataFrame:
+    """Counts of near vectors, and links that connect them, for vectors of one length with up to ``n`` of a label."""
     spark = copies.sparkSession
     sample = copies.select("vector", F.xxhash64("id").alias("draw")).orderBy("draw").limit(SAMPLE).toArrow()
     size = int(min(256, max(1, (n / CELL) ** 0.5), len(sample)))
-    index = spark.sparkContext.broadcast(MultiIndex(units(sample["vector"].combine_chunks()), size))
-    reach = 2 - 2 * similarity
+    known = units(sample["vector"].combine_chunks())
+    grid = MultiIndex(known, size)
+    index, reach = spark.sparkContext.broadcast(grid), grid.reach(known, similarity, recall)
 
     def places(vectors: pa.Array) -> pa.Array:
         home, visits = index.value.search(units(vectors), reach)
