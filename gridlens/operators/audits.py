@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from gridlens.functions import clock
 from gridlens.functions.numeric import count_when
@@ -33,12 +33,16 @@ def restatement_audit(gen: DataFrame) -> DataFrame:
     """Generation keys delivered with more than one distinct value (NULL counts as a value)."""
     v = F.col("value_mwh")
     key = ["area", "timestamp_utc", "energy_type"]
-    # Dealt by key first, so that counting distinct values needs no second shuffle.
-    agg = gen.repartition(*key).groupBy(*key).agg(
+    # One shuffle by key and one sort, which can spill, serve all steps: equal values come after each other,
+    # and values in structs are aggregated in sorted order instead of in hash tables.
+    held = F.struct(v.alias("value"))
+    other = ~held.eqNullSafe(F.lag(held).over(Window.partitionBy(*key).orderBy(v)))
+    rows = gen.select(*key, "value_mwh", "loaded_at").repartition(*key).withColumn("other", other)
+    agg = rows.groupBy(*key).agg(
         F.count(F.lit(1)).cast("bigint").alias("deliveries"),
-        (F.count_distinct(v) + F.max(v.isNull().cast("int"))).cast("bigint").alias("distinct_values"),
-        F.min_by(v, "loaded_at").alias("first_value"),
-        F.max_by(v, "loaded_at").alias("latest_value"),
+        F.count_if("other").cast("bigint").alias("distinct_values"),
+        F.min_by(held, "loaded_at").getField("value").alias("first_value"),
+        F.max_by(held, "loaded_at").getField("value").alias("latest_value"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("latest_loaded_at"),
     )

@@ -77,3 +77,8 @@ def test_report_period_reaches_every_readings_scan(spark, sf001):
 def test_year_load_scans_only_chunks_of_the_year(spark, sf001):
     readings, _ = notebook_jobs._year_readings(spark, sf001, 2023)
     assert "GreaterThanOrEqual(chunk_start_ms" in physical(readings)
+
+
+def test_restatements_are_found_with_one_sort(no_aqe, sf001):
+    plan = physical(notebook_jobs.restatement_audit(no_aqe, sf001))
+    assert "HashAggregate" not in plan and len(re.findall(r"\bSort \[", plan)) == 1 and plan.count("Exchange ") == 1
