@@ -26,11 +26,13 @@ def energy_mix(gen: DataFrame, load: DataFrame, prices: DataFrame, settings: Set
     NULL or zero load); generation_revenue_eur = price * generation.
 
     Each input is hash-partitioned once on (area, timestamp_utc); deduplication
-    and both left joins reuse that partitioning.
+    and both left joins reuse that partitioning.  Generation values are held in a
+    struct, which Spark aggregates in sorted order: one sort, which can spill, serves
+    the deduplication and the joins, instead of hash tables and another sort.
     """
     g = gen.select("area", "timestamp_utc", "energy_type", "value_mwh", "category", "loaded_at")
     g = g.repartition(*SLOT_KEY).groupBy(*SLOT_KEY, "energy_type").agg(
-        F.max_by("value_mwh", "loaded_at").alias("generation_mwh"),
+        F.max_by(F.struct("value_mwh"), "loaded_at").getField("value_mwh").alias("generation_mwh"),
         F.max_by("category", "loaded_at").alias("category"),
     ).where(F.col("generation_mwh").isNotNull())
     c = load.select("area", "timestamp_utc", "grid_load", "residual_load",

@@ -82,3 +82,9 @@ def test_year_load_scans_only_chunks_of_the_year(spark, sf001):
 def test_restatements_are_found_with_one_sort(no_aqe, sf001):
     plan = physical(notebook_jobs.restatement_audit(no_aqe, sf001))
     assert "HashAggregate" not in plan and len(re.findall(r"\bSort \[", plan)) == 1 and plan.count("Exchange ") == 1
+
+
+def test_latest_generation_is_joined_in_the_order_it_was_aggregated_in(no_aqe, sf001):
+    plan = physical(jobs.capture_prices(no_aqe, sf001))
+    assert not re.search(r"HashAggregate\(keys=\[area#\d+, timestamp_utc#\d+, energy_type", plan)
+    assert len(re.findall(r"\bSort \[area[^\]]*energy_type", plan)) == 1
