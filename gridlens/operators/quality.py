@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from gridlens.functions import clock
 from gridlens.functions.numeric import count_when
@@ -163,7 +163,9 @@ def dq_constraints(gen: DataFrame, load: DataFrame, prices: DataFrame, settings:
         F.struct(F.lit("mart_energy_mix").alias("model"), F.lit("not_null").alias("rule"), F.lit(c).alias("columns"),
                  F.col(c).alias("violations")) for c in mix_cols]))
     for model, key in UNIQUE_RULES:
-        dup = gen.where(staged["gen"]).groupBy(*key).count().agg(count_when(F.col("count") > 1).alias("violations"))
+        # Keys hardly repeat, so they are sorted, which can spill, and not counted in hash tables: a repeated key has a second row.
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(key[-1]))
+        dup = gen.where(staged["gen"]).select(place.alias("place")).agg(count_when(F.col("place") == 2).alias("violations"))
         out = out.unionByName(dup.select(F.lit(model).alias("model"), F.lit("unique").alias("rule"),
                                          F.lit(",".join(key)).alias("columns"), "violations"))
     return out

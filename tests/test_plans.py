@@ -88,3 +88,8 @@ def test_latest_generation_is_joined_in_the_order_it_was_aggregated_in(no_aqe, s
     plan = physical(jobs.capture_prices(no_aqe, sf001))
     assert not re.search(r"HashAggregate\(keys=\[area#\d+, timestamp_utc#\d+, energy_type", plan)
     assert len(re.findall(r"\bSort \[area[^\]]*energy_type", plan)) == 1
+
+
+def test_repeated_keys_are_not_counted_in_hash_tables(no_aqe, sf001):
+    plan = physical(notebook_jobs.dq_constraints(no_aqe, sf001))
+    assert not re.search(r"HashAggregate\(keys=\[area#\d+, timestamp_utc#\d+, energy_type", plan)
