@@ -39,7 +39,8 @@ def reconcile_sources(sources: dict[str, DataFrame], tolerance: float = TOLERANC
     """
     tagged = [df.select(*VALUE_KEY, "value", "version", F.lit(name).alias("source")) for name, df in sources.items()]
     latest = lambda name: F.max_by("value", F.when(F.col("source") == name, F.struct("version", "value"))).alias(name)
-    slots = reduce(DataFrame.union, tagged).groupBy(*VALUE_KEY).agg(*[latest(name) for name in sources])
+    # Dealt by slot first: a source hardly repeats one, so aggregating before the shuffle would sort each source once more.
+    slots = reduce(DataFrame.union, tagged).repartition(*VALUE_KEY).groupBy(*VALUE_KEY).agg(*[latest(name) for name in sources])
     known = {name: F.col(name).isNotNull() for name in sources}
     apart = F.greatest(*[F.abs(F.col(a) - F.col(b)) for a, b in combinations(sources, 2)])
     month = F.trunc(F.to_date(clock.utc_wall(F.col("timestamp_utc"))), "month").alias("month")

@@ -93,3 +93,9 @@ def test_latest_generation_is_joined_in_the_order_it_was_aggregated_in(no_aqe, s
 def test_repeated_keys_are_not_counted_in_hash_tables(no_aqe, sf001):
     plan = physical(notebook_jobs.dq_constraints(no_aqe, sf001))
     assert not re.search(r"HashAggregate\(keys=\[area#\d+, timestamp_utc#\d+, energy_type", plan)
+
+
+def test_sources_are_aggregated_only_after_the_shuffle(no_aqe, sf001):
+    plan = physical(notebook_jobs.source_reconciliation(no_aqe, sf001))
+    dealt = re.search(r"Exchange hashpartitioning\(area#\d+, series_name#\d+, timestamp_utc#\d+[^)]*\), REPARTITION_BY_COL", plan)
+    assert dealt and "partial_max_by(value" in plan[:dealt.start()]
