@@ -25,8 +25,12 @@ def export_readings(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     rows = exports.clean_export_file(lines, settings).withColumn("series_name", name).withColumn(
         "domain", F.when(kind == "prices", "price").otherwise(kind))
     rows = rows.where("series_name is not null and value is not null and timestamp_utc is not null")
-    return rows.groupBy("area", "series_name", "domain", F.col("timestamp_utc").alias("datetime")).agg(
-        F.max_by("value", F.struct("file_name", "line_no")).alias("value"))
+    # Keys hardly repeat, so aggregating before the shuffle would only sort all values of a scan split in memory.
+    # Dealt and sorted by slot, the readings also suit ``loaded_readings``.
+    slot = ["area", "domain", "datetime"]
+    rows = rows.select("area", "domain", F.col("timestamp_utc").alias("datetime"), "series_name", "value", "file_name", "line_no").repartition(*slot)
+    return rows.groupBy(*slot, "series_name").agg(F.max_by("value", F.struct("file_name", "line_no")).alias("value")).select(
+        "area", "series_name", "domain", "datetime", "value")
 
 
 def loaded_readings(readings: DataFrame) -> DataFrame:

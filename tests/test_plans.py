@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gridlens.operators import period_reports, quality
-from gridlens.plans import jobs, notebook_jobs
+from gridlens.plans import export_load, jobs, notebook_jobs
 from gridlens.sources import tables
 
 
@@ -99,3 +99,11 @@ def test_sources_are_aggregated_only_after_the_shuffle(no_aqe, sf001):
     plan = physical(notebook_jobs.source_reconciliation(no_aqe, sf001))
     dealt = re.search(r"Exchange hashpartitioning\(area#\d+, series_name#\d+, timestamp_utc#\d+[^)]*\), REPARTITION_BY_COL", plan)
     assert dealt and "partial_max_by(value" in plan[:dealt.start()]
+
+
+def test_exported_values_are_aggregated_only_after_the_shuffle(no_aqe, sf001):
+    plan = physical(export_load.loaded_readings(export_load.export_readings(tables.export_lines(no_aqe, sf001))))
+    values, dealt = plan.index("partial_max_by(value"), plan.index("REPARTITION_BY_COL")
+    assert values < dealt
+    # The order of the aggregation also serves the search for slots with a grid load.
+    assert len(re.findall(r"\bSort \[", plan[:dealt])) == 1
